@@ -21,8 +21,8 @@ def parse_date(col: Column | str) -> Column:
     """Compact ``YYYYMMDD`` or dashed ``YYYY-MM-DD`` text to a date; anything else is null."""
     c = _c(col)
     return (
-        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit(COMPACT)))
-        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit(DASHED)))
+        F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, COMPACT))
+        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, DASHED))
     )
 
 
@@ -48,7 +48,7 @@ def normalise_any_date(col: Column | str, data_type: str) -> Column:
 def to_date(col: Column | str) -> Column:
     """``YYYYMMDD`` text to a date (null when malformed)."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit(COMPACT)))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, COMPACT))
 
 
 def add_days(col: Column | str, n: int | Column) -> Column:
