@@ -159,34 +159,34 @@ def adj_factor_reconciliation_job(spark: SparkSession, source_dir: str) -> DataF
 _LATEST_BARS_SQL = """
 bars AS (
   SELECT ts_code, trade_date,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(pre_close) THEN NULL ELSE pre_close END AS pre_close,
-         CASE WHEN isnan(vol) THEN NULL ELSE vol END AS vol,
-         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount
+         CASE WHEN (CAST(open AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE open END AS open,
+         CASE WHEN (CAST(high AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE high END AS high,
+         CASE WHEN (CAST(low AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE low END AS low,
+         CASE WHEN (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE close END AS close,
+         CASE WHEN (CAST(pre_close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pre_close END AS pre_close,
+         CASE WHEN (CAST(vol AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE vol END AS vol,
+         CASE WHEN (CAST(amount AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE amount END AS amount
   FROM (SELECT *, row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY fetched_at DESC,
                open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
                pre_close DESC NULLS LAST, change DESC NULLS LAST, pct_chg DESC NULLS LAST,
                vol DESC NULLS LAST, amount DESC NULLS LAST) AS rn
         FROM (SELECT * REPLACE (
-                CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-                CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-                CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-                CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-                CASE WHEN isnan(pre_close) THEN NULL ELSE pre_close END AS pre_close,
-                CASE WHEN isnan(change) THEN NULL ELSE change END AS change,
-                CASE WHEN isnan(pct_chg) THEN NULL ELSE pct_chg END AS pct_chg,
-                CASE WHEN isnan(vol) THEN NULL ELSE vol END AS vol,
-                CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount)
+                CASE WHEN (CAST(open AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE open END AS open,
+                CASE WHEN (CAST(high AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE high END AS high,
+                CASE WHEN (CAST(low AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE low END AS low,
+                CASE WHEN (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE close END AS close,
+                CASE WHEN (CAST(pre_close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pre_close END AS pre_close,
+                CASE WHEN (CAST(change AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE change END AS change,
+                CASE WHEN (CAST(pct_chg AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pct_chg END AS pct_chg,
+                CASE WHEN (CAST(vol AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE vol END AS vol,
+                CASE WHEN (CAST(amount AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE amount END AS amount)
               FROM daily_kline))
   WHERE rn = 1
 )"""
 
 _ADJUSTED_SQL = (
     "WITH" + _LATEST_BARS_SQL + """,
-f AS (SELECT ts_code, trade_date, max(CASE WHEN isnan(adj_factor) THEN NULL ELSE adj_factor END) AS adj_factor
+f AS (SELECT ts_code, trade_date, max(CASE WHEN (CAST(adj_factor AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE adj_factor END) AS adj_factor
       FROM adj_factor GROUP BY ts_code, trade_date),
 j AS (SELECT b.*, f.adj_factor FROM bars b LEFT JOIN f USING (ts_code, trade_date)),
 filled AS (
@@ -244,7 +244,7 @@ DERIVED_ADJ_FACTOR_SQL = _DERIVED_SQL + "\nSELECT * FROM d ORDER BY ts_code, tra
 # Per-stock reconciliation of derived against vendor factors.
 ADJ_FACTOR_RECONCILIATION_SQL = _DERIVED_SQL + """,
 v AS (SELECT ts_code, trade_date, max(adj_factor) AS vendor FROM adj_factor
-      WHERE adj_factor > 0 AND NOT isnan(adj_factor) GROUP BY ts_code, trade_date),
+      WHERE adj_factor > 0 AND NOT (CAST(adj_factor AS VARCHAR) IN ('nan', '-nan')) GROUP BY ts_code, trade_date),
 p AS (SELECT d.ts_code, d.trade_date, d.calc_factor, v.vendor FROM d JOIN v USING (ts_code, trade_date)),
 rb AS (
   SELECT ts_code,
