@@ -422,7 +422,7 @@ r AS (
 ),
 f AS (
   SELECT trade_date, ts_code,
-    coalesce(regexp_matches(ts_code, '\.(SH|SZ|BJ)$')
+    coalesce(regexp_matches(ts_code, '\\.(SH|SZ|BJ)$')
              AND coalesce(NOT (symbol LIKE '200%' OR symbol LIKE '900%'), true)
              AND upper(market) IS DISTINCT FROM 'CDR', false) AS is_a_share_common,
     coalesce(ld <= d, false) AS is_listed,
