@@ -255,3 +255,13 @@ missing AS (
 SELECT spans.table_name, e AS last_date, loaded_days, coalesce(n, 0)::BIGINT AS open_days_missing
 FROM spans LEFT JOIN missing USING (table_name)
 """
+
+
+def partition_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data files of a freshly loaded daily bar table: path, bytes, partition day, malformed folder flag."""
+    from bourse.sources.inventory import partition_inventory
+
+    lake = fresh_dir(spark, "inventory")
+    path = load_daily_bars(spark, read_landed(spark, source_dir, "daily_kline"), merged_calendar(spark, source_dir),
+                           lake)
+    return partition_inventory(spark, path, "trade_date")

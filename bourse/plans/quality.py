@@ -508,3 +508,37 @@ rules AS (
 )
 SELECT 'daily_kline' AS "table", date, severity, rule, CAST(count AS BIGINT) AS count FROM rules ORDER BY date, rule
 """
+
+
+# ---- per-file checks of a stored table -------------------------------------------------------
+
+
+def required_column_findings(spark: SparkSession, path: str, required=None, table: str = "daily_kline",
+                             key: str = "trade_date") -> DataFrame:
+    """``required_columns`` (fail) per day whose file lacks declared columns; count = columns missing.
+
+    Each file is checked on its own footer, so a merged schema cannot hide a gap.
+    The partition key lives in the folder name and is not required in the file.
+    """
+    from bourse.sources.inventory import missing_columns, partition_inventory
+
+    required = [c for c in (required or catalog.DAILY_BAR_COLUMNS) if c != key]
+    files = partition_inventory(spark, path, key).where(~F.col("malformed"))
+    gaps = missing_columns(spark, files, required, key)
+    per_day = gaps.groupBy(F.col(key).alias("date")).agg(F.max(F.size("missing")).alias("count"))
+    return per_day.select(F.lit(table).alias("table"), "date", F.lit("fail").alias("severity"),
+                          F.lit("required_columns").alias("rule"), F.col("count").cast("long"))
+
+
+def readable_parquet_findings(spark: SparkSession, path: str, table: str = "daily_kline",
+                              key: str = "trade_date") -> DataFrame:
+    """``readable_parquet`` (fail) per day with files whose footer cannot be read; the run goes on."""
+    from bourse.sources.inventory import partition_inventory, unreadable_files
+
+    files = partition_inventory(spark, path, key).where(~F.col("malformed"))
+    bad = unreadable_files(files, key)
+    per_day = bad.groupBy(F.col(key).alias("date")).agg(F.count(F.lit(1)).alias("count"),
+                                                         F.min("error").alias("error"))
+    return per_day.select(F.lit(table).alias("table"), "date", F.lit("fail").alias("severity"),
+                          F.lit("readable_parquet").alias("rule"), F.col("count").cast("long"),
+                          F.concat(F.lit("unreadable: "), F.col("error")).alias("message"))
