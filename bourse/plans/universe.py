@@ -73,12 +73,16 @@ def stock_days(basic: DataFrame, days: DataFrame, start_date: str, end_date: str
 
 
 def check_sources_cover(src: Sources, days: DataFrame) -> None:
-    """A day missing from the bars, valuations or price limits is an error."""
-    for name, df in (("daily_kline", src.kline), ("daily_basic", src.daily_basic), ("stk_limit", src.limit)):
-        present = df.select("trade_date").distinct()
-        missing = days.join(present, "trade_date", "left_anti").orderBy("trade_date").limit(5).collect()
-        if missing:
-            raise ValueError(f"{name} has no partition for {', '.join(r.trade_date for r in missing)}")
+    """A day missing from the bars, valuations or price limits is an error (one job for all three)."""
+    tables = (("daily_kline", src.kline), ("daily_basic", src.daily_basic), ("stk_limit", src.limit))
+    wanted = None
+    for name, df in tables:
+        gaps = days.join(df.select("trade_date").distinct(), "trade_date", "left_anti").select(
+            F.lit(name).alias("table_name"), "trade_date")
+        wanted = gaps if wanted is None else wanted.unionByName(gaps)
+    missing = wanted.orderBy("table_name", "trade_date").limit(5).collect()
+    if missing:
+        raise ValueError("missing partitions: " + ", ".join(f"{r.table_name} {r.trade_date}" for r in missing))
 
 
 def liquidity(src: Sources, days: DataFrame, start_date: str, end_date: str) -> DataFrame:
