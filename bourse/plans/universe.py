@@ -209,9 +209,10 @@ def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: st
     """
     table = f"{lake_dir}/universe"
     ledger_path = f"{lake_dir}/_ledger"
-    ledger = store.latest_ledger(store.read_ledger(spark, ledger_path)).where(F.col("table_name") == "universe")
-    built_days = ledger.select(F.col("day").alias("trade_date"), F.col("status").alias("universe")).where(
-        F.col("universe").isin(POOLS)).groupBy("trade_date").agg(F.countDistinct("universe").alias("_n")).where(
+    ledger = store.latest_ledger(store.read_ledger(spark, ledger_path)).where(
+        F.col("table_name").startswith("universe/") & (F.col("status") == "built"))
+    built_days = ledger.where(F.substring_index("table_name", "/", -1).isin(POOLS)).groupBy(
+        F.col("day").alias("trade_date")).agg(F.countDistinct("table_name").alias("_n")).where(
         F.col("_n") == len(POOLS)).select("trade_date")
     if end_date is None:
         end_date = require_latest_date(src)
@@ -230,10 +231,10 @@ def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: st
         lo, hi = todo_list[0], todo_list[-1]
         rows = pools(src, lo, hi).join(F.broadcast(todo), "trade_date", "left_semi")
         store.write_partitions(rows.select("universe", "trade_date", "ts_code"), table, ["universe", "trade_date"])
-        marks = todo.select("trade_date", F.explode(F.array(*[F.lit(p) for p in POOLS])).alias("status"))
+        marks = todo.select("trade_date", F.explode(F.array(*[F.lit(p) for p in POOLS])).alias("pool"))
         store.append_ledger(spark, ledger_path, marks.select(
-            F.lit("universe").alias("table_name"), F.col("trade_date").alias("day"), F.lit(0).alias("n_rows"),
-            "status"))
+            F.concat(F.lit("universe/"), "pool").alias("table_name"), F.col("trade_date").alias("day"),
+            F.lit(0).alias("n_rows"), F.lit("built").alias("status")))
     stored = read_pools(spark, lake_dir).where(F.col("trade_date").between(start_date, end_date))
     members = stored.groupBy("universe").count()
     names = spark.createDataFrame([(p,) for p in POOLS], "universe string")
