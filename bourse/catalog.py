@@ -1,6 +1,6 @@
 """Declared schemas of the landed vendor tables and of the stored lake tables.
 
-Column names and order are part of the data contract with downstream users;
+Column names and order are part of the published table layout that downstream users rely on;
 types are declared here so that no read depends on schema inference.
 """
 
