@@ -86,6 +86,11 @@ def _power_table(name: str, base: np.uint64, length: int) -> np.ndarray:
     return _powers[name]
 
 
+def lower_bytes(raw: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[raw]
+
+
 def word_spans(chunk: TextChunk, word_bytes: np.ndarray, lowered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; words never cross from one text into the next."""
     inside = word_bytes[lowered]
