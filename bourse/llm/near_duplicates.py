@@ -136,8 +136,9 @@ def _candidates(stand_ins: DataFrame) -> DataFrame:
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The candidate pairs whose full shingle sets overlap enough."""
+    # candidates grow with the documents, so the join never relies on their ids fitting in memory
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = kept(docs.join(wanted, "doc_id", "left_semi")
+    sets = kept(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
                 .mapInArrow(_sets(shingle_words), "doc_id bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
@@ -155,4 +156,4 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """The documents without the near copies of an earlier one; rows with a null doc_id stay, repeated rows too."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
     copies = kept(groups.filter(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
