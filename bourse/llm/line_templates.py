@@ -86,7 +86,7 @@ def drop_recurring_lines(docs: DataFrame, dropped: str = "dropped_lines") -> Dat
     found = recurring_lines(docs).select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "dropped")
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
     left = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("dropped", nth))
-    joined = rows.join(found, same, "left").withColumn(
+    joined = rows.join(found.hint("merge"), same, "left").withColumn(
         "text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     return joined.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name)
                            for name in docs.columns if name != dropped],
