@@ -105,12 +105,16 @@ def _logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit_on(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on rows of (doc_id, text, quality); of more than ``fit_rows``, an even share picked by hashed id is used."""
-    labelled = labelled.filter("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int"))
-    total = labelled.count()
+def fit_on(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
+    """Fit on the texts of ``docs(doc_id, text)`` that ``labels(doc_id, quality)`` marks with 0 or 1.
+
+    Of more than ``fit_rows`` labels, an even share picked by hashed id is used, so the picked ones can be broadcast.
+    """
+    labels = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int"))
+    total = labels.count()
     if total > fit_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(fit_rows / total * (1 << 20)))
+        labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(fit_rows / total * (1 << 20)))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +146,7 @@ def add_score(docs: DataFrame, model: QualityModel, column: str = "score") -> Da
 def learned_model(spark: SparkSession, folder: str) -> QualityModel:
     """The model that the labels table teaches, without the fold held out for tests."""
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").filter(fold("doc_id", 5) != 0)
-    return fit_on(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_on(read_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
