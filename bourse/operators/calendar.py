@@ -82,10 +82,11 @@ def days_between(df: DataFrame, start_col: str, end_col: str, name: str = "day")
 
 
 def is_trading_day(calendar: DataFrame, dates: DataFrame, exchange: str = "SSE") -> DataFrame:
-    """Flag each date in ``dates.cal_date``; a date the calendar lacks counts as open."""
-    cal = calendar.where(F.col("exchange") == exchange).select("cal_date", F.col("is_open").alias("_open"))
+    """Flag each date in ``dates.cal_date``; a date the calendar lacks counts as open, a stored null stays null."""
+    cal = calendar.where(F.col("exchange") == exchange).select(
+        "cal_date", F.col("is_open").alias("_open"), F.lit(True).alias("_known"))
     joined = dates.join(cal, "cal_date", "left")
-    return joined.select("cal_date", F.coalesce(F.col("_open"), F.lit(True)).alias("is_open"))
+    return joined.select("cal_date", F.when(F.col("_known"), F.col("_open")).otherwise(True).alias("is_open"))
 
 
 def period_end_trading_days(calendar: DataFrame, period: str, exchange: str = "SSE", start_date=None,

@@ -352,8 +352,8 @@ def _scanned(spark, source_dir, start_date, end_date):
 
 def quality_summary_job(spark: SparkSession, source_dir: str, start_date: str = RUN_START,
                         end_date: str = RUN_END) -> DataFrame:
-    """Summary of the stock bar and factor checks."""
-    b, f = _scanned(spark, source_dir, start_date, end_date)
+    """Summary of the stock bar and factor checks over whole tables; missing days are looked for in the range."""
+    b, f = read_landed(spark, source_dir, "daily_kline"), read_landed(spark, source_dir, "adj_factor")
     expected = cal.market_trading_dates(merged_calendar(spark, source_dir), "stock", start_date, end_date)
     findings = (
         bar_findings(b).select("table", "severity")

@@ -49,8 +49,9 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_dir: str, today: st
     loads.load_index_weights(spark, read_landed(spark, source_dir, "index_weight"), lake_dir)
     loads.refresh_stock_list(spark, read_raw(spark, source_dir, "stock_basic"), lake_dir)
     src = universe.Sources(spark, source_dir)
-    end = min(universe.require_latest_date(src), today)
-    run = universe.build_range(spark, src, lake_dir, pool_start, end)
+    first_complete, latest_complete = universe.require_complete_dates(src)
+    end = min(latest_complete, today)
+    run = universe.build_range(spark, src, lake_dir, pool_start or first_complete, end)
     newest = store.read_table(spark, f"{lake_dir}/daily_kline", catalog.DAILY_BAR).agg(F.max("trade_date")).first()[0]
     bars = loads.read_daily_bars(spark, f"{lake_dir}/daily_kline")
     factors = store.read_table(spark, f"{lake_dir}/adj_factor", catalog.ADJ_FACTOR)

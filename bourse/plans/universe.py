@@ -80,9 +80,11 @@ def check_sources_cover(src: Sources, days: DataFrame) -> None:
         gaps = days.join(df.select("trade_date").distinct(), "trade_date", "left_anti").select(
             F.lit(name).alias("table_name"), "trade_date")
         wanted = gaps if wanted is None else wanted.unionByName(gaps)
-    missing = wanted.orderBy("table_name", "trade_date").limit(5).collect()
+    missing = wanted.groupBy("table_name").agg(F.count("*").alias("n"), F.min("trade_date").alias("first"),
+                                               F.max("trade_date").alias("last")).orderBy("table_name").collect()
     if missing:
-        raise ValueError("missing partitions: " + ", ".join(f"{r.table_name} {r.trade_date}" for r in missing))
+        raise ValueError("missing partitions: " + ", ".join(
+            f"{r['table_name']} {r['n']} days from {r['first']} to {r['last']}" for r in missing))
 
 
 def liquidity(src: Sources, days: DataFrame, start_date: str, end_date: str) -> DataFrame:
@@ -180,8 +182,8 @@ def pools(src: Sources, start_date: str, end_date: str, check: bool = True) -> D
             .unionByName(small).unionByName(idx.select("trade_date", "universe", "ts_code")))
 
 
-def latest_complete_source_date(src: Sources) -> DataFrame:
-    """The latest date present in all five daily sources (a universe build's default end)."""
+def complete_source_dates(src: Sources) -> DataFrame:
+    """The first and the latest date present in all five daily sources (a universe build's default range)."""
     sets = [df.select("trade_date").distinct() for df in (src.kline, src.daily_basic, src.limit)]
     for df in (src.stock_st, src.suspend):
         span = df.agg(F.min("trade_date").alias("s"), F.max("trade_date").alias("e"))
@@ -189,14 +191,19 @@ def latest_complete_source_date(src: Sources) -> DataFrame:
     common = sets[0]
     for s in sets[1:]:
         common = common.intersect(s)
-    return common.agg(F.max("trade_date").alias("latest_date"))
+    return common.agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("latest_date"))
 
 
-def require_latest_date(src: Sources) -> str:
-    value = latest_complete_source_date(src).first()["latest_date"]
-    if value is None:
+def require_complete_dates(src: Sources) -> tuple[str, str]:
+    """The first and the latest complete date; an error if there is none."""
+    first, latest = complete_source_dates(src).first()
+    if latest is None:
         raise ValueError("no date is present in all five sources")
-    return value
+    return first, latest
+
+
+def require_latest_date(src: Sources) -> str:
+    return require_complete_dates(src)[1]
 
 
 def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: str | None = None,
@@ -349,7 +356,7 @@ def index_members_asof_job(spark: SparkSession, source_dir: str, start_date: str
 
 def latest_complete_source_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest date present in all five daily sources."""
-    return latest_complete_source_date(Sources(spark, source_dir))
+    return spark.createDataFrame([(require_latest_date(Sources(spark, source_dir)),)], "latest_date string")
 
 
 # ---- reference SQL ----------------------------------------------------------------------------

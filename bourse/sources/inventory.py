@@ -51,7 +51,7 @@ def _probe_batches(batches):
                     cols = [meta.schema.column(i).name for i in range(meta.num_columns)]
                     out.append((p, True, cols, int(meta.num_rows), None))
             except Exception as exc:  # an unreadable file is a finding, not a failure of the run
-                out.append((p, False, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                out.append((p, False, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=["path", "readable", "columns", "rows", "error"])
 
 

@@ -129,7 +129,7 @@ def findings_after_load(spark: SparkSession, lake_dir: str):
         try:
             store.write_partitions(found.unionByName(markers), path, ["finding_date"])
         except Exception as exc:  # a failed check is recorded, and the load goes on
-            spark.createDataFrame([(str(exc)[:1000],)], "error string").write.mode("append").json(
+            spark.createDataFrame([(str(exc),)], "error string").write.mode("append").json(
                 f"{lake_dir}/_check_errors")
 
     return after
@@ -201,8 +201,10 @@ def stream_news(spark: SparkSession, landed: str, lake_dir: str, checkpoint: str
     def handle(batch: DataFrame, epoch: int) -> None:
         records = news.normalise(batch).withColumn("pub_day", day)
         stage(records, stage_path, epoch)
-        touched = records.select("pub_day").distinct()
-        allrec = staged(spark, stage_path, _copy(rec_schema)).join(touched, "pub_day", "left_semi").drop("pub_day")
+        # items without a time share the null day, which only a null-safe comparison matches
+        touched = records.select(F.col("pub_day").alias("touched_day")).distinct()
+        allrec = (staged(spark, stage_path, _copy(rec_schema))
+                  .join(touched, F.col("pub_day").eqNullSafe(F.col("touched_day")), "left_semi").drop("pub_day"))
         items = news.upsert_items(allrec).withColumn("pub_day", day)
         store.write_partitions(items, f"{lake_dir}/news_item", ["pub_day"])
         revs = news.revisions(allrec).join(allrec.select("news_id", "pub_time").distinct(), "news_id")
