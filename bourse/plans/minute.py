@@ -44,30 +44,45 @@ def load_minute(spark: SparkSession, bars: DataFrame, calendar: DataFrame, lake_
                 table: str = "stock_minute") -> dict:
     """Write one partition per derived trade day; report open days in the span that have no rows.
 
+    Days in the ledger aren't written again, and a rejected row is quarantined once, so a rerun changes nothing.
+    Open days without rows get a ledger entry with status ``no_rows`` and are loaded when their rows arrive.
+
     Returns ``{"table", "quarantine", "errors"}``: the stored table path, the
     quarantine path and a DataFrame of ``(trade_date, error)`` rows.
     """
     kept, bad = normalise(bars)
     path, qpath, ledger = f"{lake_dir}/{table}", f"{lake_dir}/_quarantine/{table}", f"{lake_dir}/_ledger"
-    bad.withColumn("reason", F.lit("missing order_book_id or datetime")).write.mode("append").parquet(qpath)
-    done = store.latest_ledger(store.read_ledger(spark, ledger)).where(F.col("table_name") == table).select(
-        F.col("day").alias("trade_date"))
-    todo = kept.join(done, "trade_date", "left_anti")
-    store.write_partitions(todo, path, ["trade_date"])
-    written = spark.read.option("basePath", path).parquet(path).groupBy("trade_date").count()
-    store.append_ledger(spark, ledger, written.join(done, "trade_date", "left_anti").select(
-        F.lit(table).alias("table_name"), F.col("trade_date").alias("day"), F.col("count").alias("n_rows"),
-        F.lit("loaded").alias("status")))
-    span = kept.agg(F.min("trade_date").alias("s"), F.max("trade_date").alias("e"))
-    open_days = calendar.where((F.col("exchange") == "SSE") & F.col("is_open")).select(
-        F.col("cal_date").alias("trade_date"))
-    in_span = open_days.join(F.broadcast(span), F.col("trade_date").between(F.col("s"), F.col("e"))).select("trade_date")
-    errors = in_span.join(written, "trade_date", "left_anti").select("trade_date", F.lit("no rows").alias("error"))
+    quarantine(spark, bad, qpath)
+    known = store.latest_ledger(store.read_ledger(spark, ledger)).where(F.col("table_name") == table).select(
+        F.col("day").alias("trade_date"), "status")
+    # one row per calendar day at most
+    days = [r.trade_date for r in kept.select("trade_date").distinct().join(
+        known.where("status = 'loaded'"), "trade_date", "left_anti").collect()]
+    if days:
+        store.write_partitions(kept.where(F.col("trade_date").isin(days)), path, ["trade_date"], large=True)
+        written = store.read_open(spark, path).where(F.col("trade_date").isin(days)).groupBy("trade_date").count()
+        store.append_ledger(spark, ledger, written.select(
+            F.lit(table).alias("table_name"), F.col("trade_date").alias("day"), F.col("count").alias("n_rows"),
+            F.lit("loaded").alias("status")))
+    errors = missing_open_days(kept, calendar).select("trade_date", F.lit("no rows").alias("error"))
+    store.append_ledger(spark, ledger, errors.join(known, "trade_date", "left_anti").select(
+        F.lit(table).alias("table_name"), F.col("trade_date").alias("day"), F.lit(0).alias("n_rows"),
+        F.lit("no_rows").alias("status")))
     return {"table": path, "quarantine": qpath, "errors": errors}
 
 
+def quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Append rejected rows that the quarantine folder doesn't hold yet."""
+    row_hash = F.sha2(F.to_json(F.struct(*sorted(bad.columns))), 256)
+    rows = bad.withColumn("reason", F.lit("missing order_book_id or datetime")).withColumn("row_hash", row_hash)
+    if store.exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select("row_hash").distinct(), "row_hash", "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def read_stored_minute(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).option("mergeSchema", True).parquet(path)
+    """Stored minute bars: declared columns first, then any others; ``trade_date`` is text."""
+    df = store.read_open(spark, path)
     declared = [c for c in DECLARED if c in df.columns]
     return df.select(*declared, *[c for c in df.columns if c not in DECLARED])
 
@@ -84,10 +99,12 @@ def daily_sum(bars: DataFrame, fields, order_book_ids=None, start_date=None, end
     cond = in_filter("order_book_id", order_book_ids)
     if cond is not None:
         kept = kept.where(cond)
+    # a range of the stored time itself, which the scan can skip row groups by
+    time_type = bars.schema["datetime"].dataType
     if start_date:
-        kept = kept.where(F.col("trade_date") >= start_date)
+        kept = kept.where(F.col("datetime") >= F.to_date(F.lit(start_date), "yyyyMMdd").cast(time_type))
     if end_date:
-        kept = kept.where(F.col("trade_date") <= end_date)
+        kept = kept.where(F.col("datetime") < F.date_add(F.to_date(F.lit(end_date), "yyyyMMdd"), 1).cast(time_type))
     return kept.groupBy("order_book_id", "trade_date").agg(*[F.sum(n).alias(n) for n in names]).orderBy(
         "order_book_id", "trade_date")
 

@@ -17,6 +17,7 @@ from bourse import catalog
 from bourse.functions.flags import blank_to_null
 from bourse.session import fresh_dir
 from bourse.sources.landed import read_landed
+from bourse.sources.store import write_partitions
 
 ITEM_COLUMNS = ["news_id", "api", "src", "pub_time", "title", "content", "channels", "content_hash",
                 "first_seen_at", "last_seen_at"]
@@ -60,24 +61,28 @@ def normalise(feed: DataFrame) -> DataFrame:
 def upsert_items(records: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The item table: one row per id, first-seen fields, latest non-null content and channels.
 
-    ``existing`` items (from an earlier run) merge in as records seen at their
-    first and last times, so applying the same rows again changes nothing.
+    ``existing`` items (from an earlier run) merge in with the times at which their
+    content and channels were fetched, so neither batching nor arrival order matters
+    and applying the same rows again changes nothing.
     """
-    rows = records.select("news_id", "api", "src", "pub_time", "title", "content", "channels",
-                          F.col("fetched_at").alias("_first"), F.col("fetched_at").alias("_last"))
+    fetched = F.col("fetched_at")
+    rows = records.select("news_id", "api", "src", "pub_time", "title", "content", "channels", fetched.alias("_first"),
+                          fetched.alias("_last"), fetched.alias("content_at"), fetched.alias("channels_at"))
     if existing is not None:
         rows = existing.select("news_id", "api", "src", "pub_time", "title", "content", "channels",
-                               F.col("first_seen_at").alias("_first"), F.col("last_seen_at").alias("_last")).unionByName(rows)
+                               F.col("first_seen_at").alias("_first"), F.col("last_seen_at").alias("_last"),
+                               "content_at", "channels_at").unionByName(rows)
     first = F.min(F.struct("_first", "api", "src", "pub_time", "title"))
-    last_content = F.max(F.when(F.col("content").isNotNull(), F.struct("_last", "content")))
-    last_channels = F.max(F.when(F.col("channels").isNotNull(), F.struct("_last", "channels")))
+    last_content = F.max(F.when(F.col("content").isNotNull(), F.struct("content_at", "content")))
+    last_channels = F.max(F.when(F.col("channels").isNotNull(), F.struct("channels_at", "channels")))
     items = rows.groupBy("news_id").agg(first.alias("f"), last_content.alias("c"), last_channels.alias("h"),
                                         F.min("_first").alias("first_seen_at"), F.max("_last").alias("last_seen_at"))
     return items.select(
         "news_id", "f.api", "f.src", "f.pub_time", "f.title", F.col("c.content").alias("content"),
         F.col("h.channels").alias("channels"),
         F.when(F.col("c.content").isNotNull(), F.sha1(F.encode("c.content", "UTF-8"))).alias("content_hash"),
-        "first_seen_at", "last_seen_at",
+        "first_seen_at", "last_seen_at", F.col("c.content_at").alias("content_at"),
+        F.col("h.channels_at").alias("channels_at"),
     )
 
 
@@ -113,20 +118,23 @@ def upsert_counts(records: DataFrame, existing: DataFrame | None) -> DataFrame:
     return seen.withColumn("_one", F.lit(1)).join(rev.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
-def search(items: DataFrame, api: str, start_date: str, end_date: str, src=None, keyword=None) -> DataFrame:
-    """Items of ``api`` published between the two days (inclusive), optional source and title keyword."""
+def search(records: DataFrame, api: str, start_date: str, end_date: str, src=None, keyword=None) -> DataFrame:
+    """Items of ``api`` published between the two days (inclusive), optional source and title keyword.
+
+    Source, time and title belong to an item's id, so records are filtered before they are merged into items.
+    """
     if not start_date or not end_date:
         raise ValueError("start_date and end_date are required")
     if keyword is not None and len(keyword) < MIN_KEYWORD:
         raise ValueError(f"keyword must have at least {MIN_KEYWORD} characters")
     lo = f"{start_date[:4]}-{start_date[4:6]}-{start_date[6:]} 00:00:00"
     hi = f"{end_date[:4]}-{end_date[4:6]}-{end_date[6:]} 23:59:59"
-    df = items.where((F.col("api") == api) & (F.col("pub_time") >= lo) & (F.col("pub_time") <= hi))
+    df = records.where((F.col("api") == api) & (F.col("pub_time") >= lo) & (F.col("pub_time") <= hi))
     if src is not None:
         df = df.where(F.col("src") == src)
     if keyword is not None:
         df = df.where(F.col("title") != "").where(ascii_lower(F.col("title")).contains(ascii_lower(F.lit(keyword))))
-    return df.orderBy(F.col("pub_time").desc_nulls_last(), F.col("news_id"))
+    return upsert_items(df).orderBy(F.col("pub_time").desc_nulls_last(), F.col("news_id"))
 
 
 def archive_append(feed: DataFrame, path: str) -> None:
@@ -193,7 +201,7 @@ def split_windows(feed: DataFrame, min_seconds: int = 60) -> DataFrame:
 def write_items(items: DataFrame, path: str) -> None:
     """Write the item table partitioned by publication day."""
     day = F.regexp_replace(F.substring("pub_time", 1, 10), "-", "")
-    items.withColumn("pub_day", day).write.mode("overwrite").partitionBy("pub_day").parquet(path)
+    write_partitions(items.withColumn("pub_day", day), path, ["pub_day"], large=True)
 
 
 # ---- jobs over the landed tables -------------------------------------------------------------
@@ -213,23 +221,25 @@ def news_item_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def news_revision_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every content revision of every item."""
-    return revisions(normalise(read_landed(spark, source_dir, "news_feed")))
+    """Append every content revision of every item to a fresh revision table; the stored rows."""
+    path = fresh_dir(spark, "news-revisions")
+    revisions(normalise(read_landed(spark, source_dir, "news_feed"))).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def news_flash_search_job(spark: SparkSession, source_dir: str, start_date: str = "20241101",
                           end_date: str = "20241130", src=None, keyword="etf") -> DataFrame:
     """Flash items of November 2024 whose title holds 'etf', newest first."""
-    items = upsert_items(normalise(read_landed(spark, source_dir, "news_feed")))
-    return search(items, "news", start_date, end_date, src, keyword).select(
+    records = normalise(read_landed(spark, source_dir, "news_feed"))
+    return search(records, "news", start_date, end_date, src, keyword).select(
         F.col("pub_time").alias("datetime"), "title", "content", "src", "news_id")
 
 
 def major_news_search_job(spark: SparkSession, source_dir: str, start_date: str = "20241008",
                           end_date: str = "20241231", src="tickerwire", keyword="ETF") -> DataFrame:
     """Long-form items from one source whose title holds 'ETF', newest first, without content."""
-    items = upsert_items(normalise(read_landed(spark, source_dir, "news_feed")))
-    return search(items, "major_news", start_date, end_date, src, keyword).select("title", "pub_time", "src", "news_id")
+    records = normalise(read_landed(spark, source_dir, "news_feed"))
+    return search(records, "major_news", start_date, end_date, src, keyword).select("title", "pub_time", "src", "news_id")
 
 
 def news_raw_archive_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -155,6 +155,11 @@ def read_spec(df: DataFrame, spec: TableSpec, codes=None, trade_date=None, start
                 raise ValueError(f"{alias} and {target} disagree")
             if value is not None:
                 filters[target] = value
+    if spec.date_column in filters:  # the day under its own column's name
+        day = filters.pop(spec.date_column)
+        if None not in (day, trade_date) and day != trade_date:
+            raise ValueError(f"{spec.date_column} and trade_date disagree")
+        trade_date = trade_date if day is None else day
     unknown = [k for k in filters if k not in spec.eq_columns]
     if unknown:
         raise ValueError(f"{spec.name}: unknown arguments {', '.join(unknown)}")
@@ -183,7 +188,7 @@ class Lake:
         path = f"{self.root}/{spec.path_name}"
         if not store.exists(self.spark, path):
             raise FileNotFoundError(path)
-        return self.spark.read.option("basePath", path).parquet(path)
+        return store.read_open(self.spark, path, [spec.date_column] if spec.date_column else [])
 
     def query(self, api_name: str, **kwargs) -> DataFrame:
         """Dispatch a named read with keyword arguments; an unknown name raises."""
@@ -275,8 +280,24 @@ def finance_code_validation_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def query_dispatch_job(spark: SparkSession, source_dir: str, api_name: str = "daily", **kwargs) -> DataFrame:
-    """Dispatch a named read over landed tables treated as a lake (bars of January 2024 by default)."""
+    """Dispatch a named read over landed tables treated as a lake (bars of January 2024 by default).
+
+    Adjusted bars (``pro_bar``, with ``adj`` as ``qfq`` or ``hfq``), ``income``, ``news`` and ``major_news`` take the
+    arguments of their own jobs.
+    """
+    from bourse.plans import adjust, finance, news
+
     name = ALIASES.get(api_name, api_name)
+    if name == "pro_bar":
+        jobs = {"qfq": adjust.forward_adjusted_bars_job, "hfq": adjust.back_adjusted_bars_job}
+        adj = kwargs.pop("adj", "qfq")
+        if adj not in jobs:
+            raise ValueError(f"unknown adjustment {adj!r}")
+        return jobs[adj](spark, source_dir, **kwargs)
+    derived = {"income": finance.income_read_job, "news": news.news_flash_search_job,
+               "major_news": news.major_news_search_job}
+    if name in derived:
+        return derived[name](spark, source_dir, **kwargs)
     if name not in SPECS:
         raise ValueError(f"unknown query {api_name!r}")
     spec = SPECS[name]

@@ -75,5 +75,5 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_dir: str, today: st
 
 
 def scheduled_daily_refresh_job(spark: SparkSession, source_dir: str, today: str = "20241231") -> DataFrame:
-    """One timed daily run into a fresh lake; the run report."""
-    return daily_refresh(spark, source_dir, fresh_dir(spark, "daily-refresh"), today, pool_start="20240601")
+    """One timed daily run into a fresh lake, with pools from the first day that all sources cover; the run report."""
+    return daily_refresh(spark, source_dir, fresh_dir(spark, "daily-refresh"), today)

@@ -168,18 +168,26 @@ def index_members(src: Sources, days: DataFrame, index_codes=None) -> DataFrame:
 
 def pools(src: Sources, start_date: str, end_date: str, check: bool = True) -> DataFrame:
     """The six pools in long form: ``(trade_date, universe, ts_code)``."""
-    flags = detail_flags(src, start_date, end_date, check).persist()
+    return pools_of(src, detail_flags(src, start_date, end_date, check), start_date, end_date)
+
+
+def pools_of(src: Sources, flags: DataFrame, start_date: str, end_date: str) -> DataFrame:
+    """The six pools from the range's eligibility flags, which are read three times."""
     research = flags.where("in_research_base").select("trade_date", F.lit("univ_research_base").alias("universe"),
                                                        "ts_code")
-    trade = flags.where("in_trade_base").select("trade_date", "ts_code")
+    trade = flags.where("in_trade_base").select("trade_date", F.lit("univ_trade_base").alias("universe"), "ts_code")
     small = smallcap(flags).select("trade_date", F.lit("univ_trade_smallcap").alias("universe"), "ts_code")
-    days = open_days(src, start_date, end_date)
+    return research.unionByName(trade).unionByName(small).unionByName(index_pools(src, flags, start_date, end_date))
+
+
+def index_pools(src: Sources, flags: DataFrame, start_date: str, end_date: str) -> DataFrame:
+    """Trade-pool members of each index pool: ``(trade_date, universe, ts_code)``."""
     mapping = src.spark.createDataFrame(list(INDEX_POOLS.items()), "universe string, index_code string")
-    members = index_members(src, days, INDEX_POOLS.values()).join(F.broadcast(mapping), "index_code")
-    idx = members.select("trade_date", "universe", F.col("con_code").alias("ts_code")).join(
-        trade, ["trade_date", "ts_code"], "left_semi")
-    return (research.unionByName(trade.select("trade_date", F.lit("univ_trade_base").alias("universe"), "ts_code"))
-            .unionByName(small).unionByName(idx.select("trade_date", "universe", "ts_code")))
+    members = index_members(src, open_days(src, start_date, end_date), INDEX_POOLS.values()).join(
+        F.broadcast(mapping), "index_code")
+    return members.select("trade_date", "universe", F.col("con_code").alias("ts_code")).join(
+        flags.where("in_trade_base").select("trade_date", "ts_code"), ["trade_date", "ts_code"], "left_semi").select(
+        "trade_date", "universe", "ts_code")
 
 
 def complete_source_dates(src: Sources) -> DataFrame:
@@ -236,8 +244,10 @@ def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: st
     n_trading = days.count()
     if todo_list:
         lo, hi = todo_list[0], todo_list[-1]
-        rows = pools(src, lo, hi).join(F.broadcast(todo), "trade_date", "left_semi")
+        flags = detail_flags(src, lo, hi).persist()
+        rows = pools_of(src, flags, lo, hi).join(F.broadcast(todo), "trade_date", "left_semi")
         store.write_partitions(rows.select("universe", "trade_date", "ts_code"), table, ["universe", "trade_date"])
+        flags.unpersist()
         marks = todo.select("trade_date", F.explode(F.array(*[F.lit(p) for p in POOLS])).alias("pool"))
         store.append_ledger(spark, ledger_path, marks.select(
             F.concat(F.lit("universe/"), "pool").alias("table_name"), F.col("trade_date").alias("day"),
@@ -297,8 +307,9 @@ def universe_smallcap_pool_job(spark: SparkSession, source_dir: str, start_date:
 def universe_index_pools_job(spark: SparkSession, source_dir: str, start_date: str = POOL_START,
                              end_date: str = POOL_END) -> DataFrame:
     """Daily trade-pool members of each index pool."""
-    out = pools(Sources(spark, source_dir), start_date, end_date)
-    return out.where(F.col("universe").isin(list(INDEX_POOLS))).select("universe", "trade_date", "ts_code")
+    src = Sources(spark, source_dir)
+    return index_pools(src, detail_flags(src, start_date, end_date), start_date, end_date).select(
+        "universe", "trade_date", "ts_code")
 
 
 def universe_build_range_job(spark: SparkSession, source_dir: str, start_date: str = POOL_START,

@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "bourse") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC session time, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "bourse") -> SparkSession:
+    """A session tuned for these jobs: AQE on, UTC session time, no UI.
+
+    The number of shuffle partitions stays the cluster's own unless it is given; a local session takes 8.
+    """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -33,16 +33,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
+                     large: bool = False) -> None:
     """Write rows into ``path`` partitioned by ``partition_by``.
 
     With ``mode='overwrite'`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite); others are left alone. Rows are clustered by
-    the partition columns first so each task writes few files.
+    the partition columns first so each task writes few files. ``large`` is for
+    tables whose partitions can outgrow a task: Spark then splits these, and
+    joins small ones, which would only slow down a table of many tiny partitions.
     """
     cols = list(partition_by)
+    keys = [F.col(c) for c in cols]
     (
-        df.repartition(*[F.col(c) for c in cols])
+        (df.hint("rebalance", *keys) if large else df.repartition(*keys))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -62,6 +66,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def read_open(spark: SparkSession, path: str, text_keys: Sequence[str] = ("trade_date",)) -> DataFrame:
+    """Read a lake table with every column that any of its files holds.
+
+    Partition keys named in ``text_keys`` stay text, whatever the session infers from folder names.
+    """
+    reader = spark.read.option("basePath", path).option("mergeSchema", True)
+    found = reader.parquet(path).schema
+    return reader.schema(T.StructType([
+        T.StructField(f.name, T.StringType() if f.name in text_keys else f.dataType) for f in found])).parquet(path)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, LEDGER)
 

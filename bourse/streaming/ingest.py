@@ -167,7 +167,7 @@ def stream_minute(spark: SparkSession, landed: str, lake_dir: str, checkpoint: s
         stage(kept, stage_path, epoch)
         touched = kept.select("trade_date").distinct()
         rows = staged(spark, stage_path, _copy(schema)).join(touched, "trade_date", "left_semi")
-        store.write_partitions(rows, table, ["trade_date"])
+        store.write_partitions(rows, table, ["trade_date"], large=True)
         store.append_ledger(spark, f"{lake_dir}/_ledger", rows.groupBy("trade_date").count().select(
             F.lit("stock_minute").alias("table_name"), F.col("trade_date").alias("day"),
             F.col("count").alias("n_rows"), F.lit("loaded").alias("status")))
@@ -206,7 +206,7 @@ def stream_news(spark: SparkSession, landed: str, lake_dir: str, checkpoint: str
         allrec = (staged(spark, stage_path, _copy(rec_schema))
                   .join(touched, F.col("pub_day").eqNullSafe(F.col("touched_day")), "left_semi").drop("pub_day"))
         items = news.upsert_items(allrec).withColumn("pub_day", day)
-        store.write_partitions(items, f"{lake_dir}/news_item", ["pub_day"])
+        store.write_partitions(items, f"{lake_dir}/news_item", ["pub_day"], large=True)
         revs = news.revisions(allrec).join(allrec.select("news_id", "pub_time").distinct(), "news_id")
         store.write_partitions(revs.withColumn("pub_day", day).drop("pub_time"), f"{lake_dir}/news_revision",
                                ["pub_day"])

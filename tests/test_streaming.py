@@ -46,7 +46,7 @@ def test_news_stream_equals_batch(spark, sf001):
     _split(feed, f"{work}/landed", "fetched_at", 3)
     ingest.stream_news(spark, f"{work}/landed/*", f"{work}/lake", f"{work}/ck", max_files=1)
     got = spark.read.parquet(f"{work}/lake/news_item").select(*news.ITEM_COLUMNS)
-    assert_same(got, news.upsert_items(news.normalise(feed)).toPandas())
+    assert_same(got, news.upsert_items(news.normalise(feed)).select(*news.ITEM_COLUMNS).toPandas())
     revs = spark.read.parquet(f"{work}/lake/news_revision").select("news_id", "content", "content_hash", "replaced_at")
     assert_same(revs, news.revisions(news.normalise(feed)).toPandas())
 
