@@ -53,7 +53,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
     lines = kept(lines.join(F.broadcast(common), "leaf").select(
         "doc_id", "text_key", "look", "nth", "leaf", masked.alias("line")), "lines")
-    templates = _templates(lines, least)
+    # read back, the join shuffles both sides itself, and Spark can split a line that very many documents have
+    templates = kept(_templates(lines, least), "line-templates")
     used = (lines.join(templates, ["leaf", "line"]).groupBy("template", "look", "doc_id", "text_key").agg(
         F.collect_set("nth").alias("nth")))
     used = kept(used, "templates")
