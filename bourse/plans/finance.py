@@ -1,98 +1,112 @@
 """Financial statements: window replacement, fetch cursors and reads.
 
-A fetch is the set of landed rows sharing ``(ts_code, win_start, win_end,
-fetched_at)``. Applying fetches in ``fetched_at`` order, each accepted fetch
-deletes the stock's stored rows announced inside its window and inserts its
-own rows. The final store is therefore declarative: a row of an accepted
-fetch survives unless a later accepted fetch of the same stock has a window
-covering its announcement date. That is one anti-join per stock against its
-(few) later windows, not a loop over fetches.
-
-The store is partitioned by a hash bucket of the stock code and sorted by
-code, so one stock's rows are in one folder without a folder per stock.
+A fetch asks for one stock's rows in a window and may find none. Applying fetches in the order of ``fetched_at``,
+``win_start``, ``win_end``, each accepted fetch deletes the stock's stored rows inside its window and inserts its own.
+The final store is therefore declarative: a row survives unless a later accepted fetch of the same stock covers its
+date. That is one anti-join per stock against its (few) later windows, not a loop over fetches.
+
+A store is a folder with the rows, partitioned by table, and the log of all fetches with the reasons of rejected
+ones. New fetches join the log first, so it matters neither in which order they arrive nor whether they are applied
+twice.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bourse import catalog
-from bourse.functions.dates import shift_compact
 from bourse.functions.flags import is_valid_finance_code
 from bourse.session import fresh_dir
-from bourse.sources.landed import read_landed
+from bourse.sources import store
+from bourse.sources.feeds import STATEMENT_TABLES
+from bourse.sources.landed import nan_to_null, read_landed, read_raw
 
-FETCH_KEY = ["ts_code", "win_start", "win_end", "fetched_at"]
+FETCH_KEY = ["api", "ts_code", "win_start", "win_end", "fetched_at"]
 STORED_COLUMNS = catalog.columns(catalog.INCOME) + ["source_extension"]
 FIRST_START = "20000101"
-BUCKETS = 64
 
+# Range column of each statement table.
+STATEMENT_RANGE_COLUMNS = {
+    "income": "ann_date", "balancesheet": "ann_date", "cashflow": "ann_date", "dividend": "end_date",
+    "forecast": "ann_date", "express": "ann_date", "fina_indicator": "end_date", "fina_audit": "ann_date",
+    "fina_mainbz": "end_date", "disclosure_date": "end_date",
+}
 
-def judge_fetches(landed: DataFrame) -> DataFrame:
+
+def range_value() -> Column:
+    """The date of a row that its table's fetch windows bound."""
+    by_period = [api for api, column in STATEMENT_RANGE_COLUMNS.items() if column == "end_date"]
+    return F.when(F.col("api").isin(by_period), F.col("end_date")).otherwise(F.col("ann_date"))
+
+
+def judge_fetches(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per fetch: row count, acceptance and the reason for a rejection."""
-    bad_code = ~is_valid_finance_code("ts_code")
-    bad_date = (F.col("ann_date").isNull() | (F.col("ann_date") < F.col("win_start"))
-                | (F.col("ann_date") > F.col("win_end")))
-    per = landed.groupBy(*FETCH_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max(bad_code.cast("int")).alias("_c"), F.max(bad_date.cast("int")).alias("_d"))
-    reason = F.when(F.col("_c") == 1, "malformed ts_code").when(F.col("_d") == 1, "ann_date null or outside window")
-    return per.select(*FETCH_KEY, "n_rows", reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
-def apply_fetches(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(store, rejected)``: the final store after all accepted fetches, and the rejected fetches."""
-    fetches = judge_fetches(landed)
-    accepted = fetches.where("accepted").select(*FETCH_KEY)
-    rows = landed.join(accepted, FETCH_KEY, "left_semi")
-    later = accepted.select(F.col("ts_code").alias("_code"), F.col("win_start").alias("_ws"),
-                            F.col("win_end").alias("_we"), F.col("fetched_at").alias("_at"))
-    covered = ((F.col("ts_code") == F.col("_code")) & (F.col("_at") > F.col("fetched_at"))
-               & (F.col("ann_date") >= F.col("_ws")) & (F.col("ann_date") <= F.col("_we")))
-    survivors = rows.join(later, covered, "left_anti")
-    store = survivors.select(*[F.col(c) for c in STORED_COLUMNS])
-    return store, fetches.where(~F.col("accepted"))
-
-
-def write_store(store: DataFrame, path: str) -> None:
-    """Rewrite the statement store, bucketed by code and sorted by code within each file."""
-    bucket = F.pmod(F.xxhash64("ts_code"), F.lit(BUCKETS)).alias("code_bucket")
-    (store.select("*", bucket).repartition("code_bucket").sortWithinPartitions("ts_code", "ann_date")
-     .write.mode("overwrite").partitionBy("code_bucket").parquet(path))
+    date = range_value()
+    outside = date.isNull() | (date < F.col("win_start")) | (date > F.col("win_end"))
+    found = rows.groupBy(*FETCH_KEY).agg(F.count(F.lit(1)).alias("n_rows"), F.max(outside).alias("outside"))
+    reason = (F.when(F.col("error").isNotNull(), F.concat(F.lit("fetch failed: "), "error"))
+              .when(~is_valid_finance_code("ts_code"), "malformed ts_code")
+              .when(F.col("outside"), "date null or outside window"))
+    return fetches.select(*FETCH_KEY, "error").join(found, FETCH_KEY, "left").select(
+        *FETCH_KEY, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), reason.isNull().alias("accepted"),
+        reason.alias("reason"))
+
+
+def surviving_rows(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """Rows of accepted fetches that no later accepted fetch replaces."""
+    accepted = judged.where("accepted").select(*FETCH_KEY)
+    later = accepted.select(*[F.col(c).alias(f"later_{c}") for c in FETCH_KEY])
+    order = ("fetched_at", "win_start", "win_end")
+    replaced = ((F.col("api") == F.col("later_api")) & (F.col("ts_code") == F.col("later_ts_code"))
+                & (F.struct(*[F.col(f"later_{c}").alias(c) for c in order]) > F.struct(*order))
+                & range_value().between(F.col("later_win_start"), F.col("later_win_end")))
+    return rows.join(accepted, FETCH_KEY, "left_semi").join(later, replaced, "left_anti")
+
+
+def refresh_store(spark: SparkSession, rows: DataFrame, fetches: DataFrame, target: str,
+                  current: str | None = None) -> None:
+    """Apply fetches to the store at ``current`` (none: an empty one) and write the new store to ``target``.
+
+    ``rows`` without a fetch are ignored, a fetch without rows only deletes, and fetches that the store has seen
+    change nothing. Columns that no schema declares are kept.
+    """
+    rows = rows.join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi")
+    judged = judge_fetches(rows, fetches)
+    if current is not None:
+        seen = spark.read.parquet(f"{current}/fetches")
+        judged = judged.join(seen, FETCH_KEY, "left_anti").unionByName(seen)
+        rows = rows.join(seen, FETCH_KEY, "left_anti").unionByName(read_store(spark, current), allowMissingColumns=True)
+    judged.write.parquet(f"{target}/fetches")
+    kept = surviving_rows(rows, spark.read.parquet(f"{target}/fetches"))
+    # sorted by code, so that a read of few stocks skips the other row groups
+    (kept.hint("rebalance", "api", "ts_code").sortWithinPartitions("api", "ts_code")
+     .write.partitionBy("api").parquet(f"{target}/rows"))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORED_COLUMNS)
-
+    """Stored rows with the fetch that brought them and every vendor column."""
+    return store.read_open(spark, f"{path}/rows", ["api"])
 
-CURSOR_SCHEMA = T.StructType([T.StructField("ts_code", T.StringType()), T.StructField("cursor", T.StringType())])
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Fetches that the store didn't take, with the reason."""
+    return spark.read.parquet(f"{path}/fetches").where(~F.col("accepted"))
 
-def _cursor_of_stock(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one stock's fetches in landing order and move its cursor on contiguous coverage only."""
-    cursor = None
-    for row in pdf.sort_values(["fetched_at", "win_start", "win_end"]).itertuples(index=False):
-        if not row.accepted:
-            continue
-        if cursor is None:
-            contiguous = row.win_start <= FIRST_START
-        else:
-            contiguous = row.win_start <= shift_compact(cursor, 1)
-        if contiguous and (cursor is None or row.win_end > cursor):
-            cursor = row.win_end
-    return pd.DataFrame({"ts_code": [pdf["ts_code"].iloc[0]], "cursor": [cursor]})
 
+def next_cursor(cursor: Column, fetch: Column) -> Column:
+    """Move a cursor to a fetch's end if the fetch continues the covered span and ends later."""
+    next_day = F.date_format(F.date_add(F.to_date(cursor, "yyyyMMdd"), 1), "yyyyMMdd")
+    continues = F.when(cursor.isNull(), fetch["win_start"] <= FIRST_START).otherwise(fetch["win_start"] <= next_day)
+    return F.when(continues & (cursor.isNull() | (fetch["win_end"] > cursor)), fetch["win_end"]).otherwise(cursor)
 
-def resume_cursors(landed: DataFrame) -> DataFrame:
-    """Per stock code: the cursor after all fetches and the start of its next incremental fetch.
 
-    Rows collapse to one row per fetch first; each stock's (short) fetch list
-    is then walked in order inside a task.
-    """
-    fetches = judge_fetches(landed).select("ts_code", "win_start", "win_end", "fetched_at", "accepted")
-    cursors = fetches.groupBy("ts_code").applyInPandas(_cursor_of_stock, CURSOR_SCHEMA)
+def resume_cursors(judged: DataFrame) -> DataFrame:
+    """Per stock code: the cursor after all fetches and the start of its next incremental fetch."""
+    # a stock's list holds one entry per fetch, not per row
+    fetch = F.when(F.col("accepted"), F.struct("fetched_at", "win_start", "win_end"))
+    walked = judged.groupBy("ts_code").agg(F.array_sort(F.collect_list(fetch)).alias("fetches"))
+    cursors = walked.select("ts_code", F.aggregate("fetches", F.lit(None).cast("string"), next_cursor).alias("cursor"))
     nxt = F.date_format(F.date_add(F.to_date("cursor", "yyyyMMdd"), 1), "yyyyMMdd")
     return cursors.select("ts_code", "cursor", F.coalesce(nxt, F.lit(FIRST_START)).alias("next_start"))
 
@@ -131,47 +145,85 @@ def statement_read(store: DataFrame, ts_code=None, ann_date=None, start_date=Non
     return df.select(*cols)
 
 
-# Range column of each statement table.
-STATEMENT_RANGE_COLUMNS = {
-    "income": "ann_date", "balancesheet": "ann_date", "cashflow": "ann_date", "dividend": "end_date",
-    "forecast": "ann_date", "express": "ann_date", "fina_indicator": "end_date", "fina_audit": "ann_date",
-    "fina_mainbz": "end_date", "disclosure_date": "end_date",
-}
+# ---- jobs over the landed tables -------------------------------------------------------------
 
 
-# ---- jobs over the landed tables -------------------------------------------------------------
+def income_fetches(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Landed income rows and their fetches, which no log lists: each is known by its rows."""
+    raw = nan_to_null(read_raw(spark, source_dir, "income"))
+    types = {f.name: f.dataType for f in catalog.INCOME.fields}
+    rows = raw.select(F.lit("income").alias("api"),
+                      *[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
+    return rows, rows.select(*FETCH_KEY, F.lit(None).cast("string").alias("error")).distinct()
 
 
-def build_store(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
-    lake = fresh_dir(spark, "finance")
-    store, rejected = apply_fetches(read_landed(spark, source_dir, "income"))
-    rejected.write.mode("overwrite").parquet(f"{lake}/_quarantine/income")
-    write_store(store, f"{lake}/income")
-    return f"{lake}/income", spark.read.parquet(f"{lake}/_quarantine/income")
+def income_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The income statements after every landed fetch: declared columns first, then any others."""
+    path = fresh_dir(spark, "income")
+    refresh_store(spark, *income_fetches(spark, source_dir), path)
+    rows = read_store(spark, path)
+    extra = [c for c in rows.columns if c not in STORED_COLUMNS + FETCH_KEY]
+    return rows.select(*STORED_COLUMNS, *extra)
 
 
 def finance_window_replace_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every landed income fetch to a fresh store; the stored rows."""
-    path, _ = build_store(spark, source_dir)
-    return read_store(spark, path)
+    return income_store(spark, source_dir)
 
 
 def finance_resume_cursor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stock, the finance cursor and the next fetch start."""
-    return resume_cursors(read_landed(spark, source_dir, "income"))
+    return resume_cursors(judge_fetches(*income_fetches(spark, source_dir)))
 
 
 def income_read_job(spark: SparkSession, source_dir: str, ts_code=None, ann_date=None, start_date: str = "20240101",
-                    end_date: str = "20241231", period=None, fields=None, offset=None, limit=None) -> DataFrame:
-    """Stored income statements announced in 2024 (by default), in code and date order."""
-    path, _ = build_store(spark, source_dir)
-    return statement_read(read_store(spark, path), ts_code, ann_date, start_date, end_date, period, "ann_date",
-                          fields, offset, limit)
+                    end_date: str = "20241231", period=None, fields=None, offset=None, limit=None,
+                    **filters) -> DataFrame:
+    """Stored income statements announced in 2024 (by default), in code and date order; other columns filter too."""
+    if ann_date is not None and (start_date, end_date) == ("20240101", "20241231"):
+        start_date = end_date = None
+    return statement_read(income_store(spark, source_dir), ts_code, ann_date, start_date, end_date, period, "ann_date",
+                          fields, offset, limit, **filters)
+
+
+def statement_store(spark: SparkSession, source_dir: str) -> str:
+    """Apply every landed fetch of the nine other statement tables to a fresh store; its path."""
+    path = fresh_dir(spark, "statements")
+    fetches = read_raw(spark, source_dir, "finance_fetch").where(F.col("api").isin(*STATEMENT_TABLES)).distinct()
+    refresh_store(spark, nan_to_null(read_raw(spark, source_dir, "report_feed")), fetches, path)
+    return path
+
+
+def finance_store_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the nine statement tables; per table and stock, the fetches taken and the rows then stored."""
+    path = statement_store(spark, source_dir)
+    key = ["api", "ts_code"]
+    fetches = spark.read.parquet(f"{path}/fetches").groupBy(*key).agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    stored = read_store(spark, path).withColumn("day", range_value()).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+    return fetches.join(stored, key, "left").fillna(0, ["stored_rows"])
+
+
+def finance_statement_reads_job(spark: SparkSession, source_dir: str, table: str | None = None, **kwargs) -> DataFrame:
+    """Read one stored statement table by codes, range, period or any column; without a name, the rows of all nine.
+
+    Business segments take ``type`` as a filter of their kind of split (``bz_code``).
+    """
+    if table is not None and table not in STATEMENT_TABLES:
+        raise ValueError(f"{table} is not a statement table")
+    rows = read_store(spark, statement_store(spark, source_dir)).drop("win_start", "win_end", "fetched_at")
+    if table is None:
+        return rows
+    if table == "fina_mainbz" and "type" in kwargs:
+        kwargs["bz_code"] = kwargs.pop("type")
+    return statement_read(rows.where(F.col("api") == table).drop("api"),
+                          range_column=STATEMENT_RANGE_COLUMNS[table], **kwargs)
 
 
 # ---- reference SQL ----------------------------------------------------------------------------
 
-_ACCEPTED_SQL = """
+ACCEPTED_SQL = """
 WITH inc AS (SELECT * REPLACE (""" + ", ".join(
     f"CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END AS {c}"
     for c in catalog.INCOME_NUMBER_COLUMNS) + """) FROM income),
@@ -190,10 +242,31 @@ store AS (
 )"""
 
 # The statement store after applying every landed fetch in landing order.
-FINANCE_WINDOW_REPLACE_SQL = _ACCEPTED_SQL + "\nSELECT " + ", ".join(STORED_COLUMNS) + " FROM store\n"
+FINANCE_WINDOW_REPLACE_SQL = ACCEPTED_SQL + "\nSELECT " + ", ".join(STORED_COLUMNS) + " FROM store\n"
 
 # Stored income statements announced in 2024, by code and announcement date.
-INCOME_READ_SQL = _ACCEPTED_SQL + "\nSELECT " + ", ".join(STORED_COLUMNS) + """ FROM store
+INCOME_READ_SQL = ACCEPTED_SQL + "\nSELECT " + ", ".join(STORED_COLUMNS) + """ FROM store
 WHERE ann_date >= '20240101' AND ann_date <= '20241231'
 ORDER BY ts_code ASC NULLS LAST, ann_date ASC NULLS LAST
 """
+
+# Fetches taken and rows stored per statement table and stock.
+FINANCE_STORE_REFRESH_SQL = """
+WITH r AS (SELECT *, CASE WHEN api IN ('dividend', 'fina_indicator', 'fina_mainbz', 'disclosure_date')
+                          THEN end_date ELSE ann_date END AS day FROM report_feed),
+bad AS (SELECT DISTINCT api, ts_code, win_start, win_end, fetched_at FROM r
+        WHERE day IS NULL OR day NOT BETWEEN win_start AND win_end),
+f AS (SELECT f.*, error IS NULL AND regexp_full_match(ts_code, 'T?[0-9]{6}\\.[A-Z]+') AND NOT EXISTS (
+        SELECT 1 FROM bad b WHERE (b.api, b.ts_code, b.win_start, b.win_end, b.fetched_at)
+                                = (f.api, f.ts_code, f.win_start, f.win_end, f.fetched_at)) AS ok
+      FROM finance_fetch f),
+s AS (SELECT r.* FROM r JOIN f USING (api, ts_code, win_start, win_end, fetched_at) WHERE ok AND NOT EXISTS (
+        SELECT 1 FROM f l WHERE l.ok AND l.api = r.api AND l.ts_code = r.ts_code
+          AND (l.fetched_at, l.win_start, l.win_end) > (r.fetched_at, r.win_start, r.win_end)
+          AND r.day BETWEEN l.win_start AND l.win_end)),
+n AS (SELECT api, ts_code, count(*) AS stored_rows, min(day) AS first_date, max(day) AS last_date FROM s GROUP BY ALL)
+SELECT api, ts_code, count(*) FILTER (ok) AS accepted, count(*) FILTER (NOT ok) AS rejected,
+       coalesce(any_value(stored_rows), 0) AS stored_rows, any_value(first_date) AS first_date,
+       any_value(last_date) AS last_date
+FROM f LEFT JOIN n USING (api, ts_code) GROUP BY ALL
+"""

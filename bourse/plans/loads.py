@@ -18,8 +18,10 @@ from bourse.functions.flags import is_open_text
 from bourse.operators import calendar as cal
 from bourse.operators.dedupe import latest_by_key
 from bourse.plans.calendar import merged_calendar
+from bourse.plans.reads import SPECS
 from bourse.session import fresh_dir
 from bourse.sources import store
+from bourse.sources.feeds import feed_table
 from bourse.sources.landed import read_landed, read_raw
 
 BAR_COLUMNS = catalog.DAILY_BAR_COLUMNS
@@ -120,6 +122,27 @@ def refresh_stock_list(spark: SparkSession, landed: DataFrame, lake_dir: str) ->
     return spark.read.schema(catalog.STOCK_BASIC).parquet(path)
 
 
+def load_weekly(spark: SparkSession, landed: DataFrame, lake_dir: str, table: str = "fut_weekly_detail") -> str:
+    """Write weekly statistics, one partition per ISO week under its Monday; returns the table path.
+
+    Loaded weeks stay as they are. A week without rows gets no ledger entry, so the load's last week doesn't move past
+    it and a later run takes its rows.
+    """
+    monday = F.date_format(F.date_trunc("week", F.to_date("week_date", "yyyyMMdd")), "yyyyMMdd")
+    rows = landed.where(F.col("week_date").isNotNull()).withColumn("monday", monday)
+    # one entry per calendar week at most
+    todo = [r.monday for r in rows.select("monday").distinct().join(
+        loaded_days(spark, lake_dir, table), F.col("monday") == F.col("trade_date"), "left_anti").collect()]
+    path = f"{lake_dir}/{table}"
+    if todo:
+        rows = rows.where(F.col("monday").isin(todo))
+        store.write_partitions(rows, path, ["monday"])
+        store.append_ledger(spark, f"{lake_dir}/_ledger", rows.groupBy("monday").count().select(
+            F.lit(table).alias("table_name"), F.col("monday").alias("day"), F.col("count").alias("n_rows"),
+            F.lit("loaded").alias("status")))
+    return path
+
+
 def ledger_status(tables: dict[str, DataFrame], trade_cal: DataFrame) -> DataFrame:
     """Per table: last loaded date, loaded days, and SSE open days inside its span without rows."""
     present = None
@@ -182,6 +205,13 @@ def load_ledger_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_status(tables, read_landed(spark, source_dir, "trade_cal"))
 
 
+def weekly_report_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed weekly futures statistics into a fresh store; the stored rows with their week's Monday."""
+    path = load_weekly(spark, feed_table(spark, source_dir, "fut_weekly_detail").select(
+        *SPECS["fut_weekly_detail"].columns), fresh_dir(spark, "weekly"))
+    return store.read_open(spark, path, ["monday"])
+
+
 # ---- reference SQL ----------------------------------------------------------------------------
 
 _MERGED = """

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from bourse import catalog
 from bourse.functions.dates import day_of
 from bourse.operators import calendar as cal
+from bourse.operators.dedupe import latest_by_key
 from bourse.operators.select import check_paging, in_filter, parse_fields, parse_list
 from bourse.plans.calendar import merged_calendar
 from bourse.session import fresh_dir
 from bourse.sources import store
+from bourse.sources.feeds import feed_table
 from bourse.sources.inventory import partition_inventory
 from bourse.sources.landed import nan_to_null, table_path
 
@@ -177,6 +179,36 @@ def price_read(stored: DataFrame, order_book_ids, start_date=None, end_date=None
     return df.select(*cols)
 
 
+def resample(bars: DataFrame, minutes: int = 5) -> DataFrame:
+    """Longer bars, each named by its end: a time falls into the next multiple of ``minutes`` past the hour."""
+    if minutes < 1 or 60 % minutes:
+        raise ValueError("minutes must divide 60")
+    t = F.col("datetime")
+    past = F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    to_end = F.ceil(past / (60 * minutes)) * (60 * minutes) - past
+    rows = normalise(bars)[0].distinct().withColumn("bar_end", t + F.make_dt_interval(secs=to_end))
+    first = F.min(F.when(F.col("open").isNotNull(), F.struct("datetime", "open")))
+    last = F.max(F.when(F.col("close").isNotNull(), F.struct("datetime", "close")))
+    return rows.groupBy("order_book_id", F.col("bar_end")).agg(
+        first["open"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        last["close"].alias("close"), *[F.sum(c).alias(c) for c in ("volume", "total_turnover", "num_trades")],
+    ).withColumnRenamed("bar_end", "datetime")
+
+
+def instrument_list(rows: DataFrame, type: str | None = None, date: str | None = None, market: str = "cn") -> DataFrame:
+    """The vendor's latest instrument list, of one type (``CS`` stocks, ``ETF``) or all, in id order."""
+    if date is not None:
+        raise ValueError("only the latest list is stored")
+    if market != "cn":
+        raise ValueError("only market 'cn' is stored")
+    latest = latest_by_key(rows.select(F.col("ts_code").alias("order_book_id"), "trade_date", "symbol", "type",
+                                       "market", "status", "listed_date", "round_lot", "board_type"),
+                           ["order_book_id"], "trade_date", keep_order=False)
+    if type is not None:
+        latest = latest.where(F.col("type") == type)
+    return latest.orderBy("order_book_id")
+
+
 def active_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Keep bars of instruments whose ``status`` is ``Active`` (all listed ids when there is no status)."""
     inst = instruments.where(F.col("order_book_id").isNotNull())
@@ -277,12 +309,29 @@ def minute_price_read_job(spark: SparkSession, source_dir: str, order_book_ids=N
     return price_read(stored, order_book_ids, start_date, end_date)
 
 
+def minute_bar_resample_job(spark: SparkSession, source_dir: str, minutes: int = 5) -> DataFrame:
+    """All landed 1-minute bars combined into 5-minute bars."""
+    return resample(read_minute(spark, source_dir), minutes)
+
+
+def minute_instrument_read_job(spark: SparkSession, source_dir: str, type: str | None = None, date: str | None = None,
+                               market: str = "cn") -> DataFrame:
+    """The minute vendor's stocks and ETFs."""
+    return instrument_list(feed_table(spark, source_dir, "minute_instruments"), type, date, market)
+
+
+def active_instrument_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed minute bars of the instruments that the vendor lists as active."""
+    return active_bars(read_minute(spark, source_dir), minute_instrument_read_job(spark, source_dir))
+
+
 def minute_layout_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Layout problems of a freshly loaded minute store."""
     lake = fresh_dir(spark, "minute")
     calendar = merged_calendar(spark, source_dir)
     run = load_minute(spark, read_minute(spark, source_dir), calendar, lake)
-    return layout_audit(spark, run["table"], calendar)
+    span = normalise(read_minute(spark, source_dir))[0].agg(F.min("trade_date"), F.max("trade_date")).first()
+    return layout_audit(spark, run["table"], calendar, *span)
 
 
 # ---- reference SQL ----------------------------------------------------------------------------
@@ -353,3 +402,17 @@ SELECT """ + ", ".join(c if c in ("order_book_id", "datetime", "trade_date") els
 FROM kept WHERE order_book_id IN (SELECT order_book_id FROM top) AND trade_date BETWEEN '20241220' AND '20241231'
 ORDER BY order_book_id, datetime
 """
+
+# Bars of five minutes, named by their end.
+MINUTE_BAR_RESAMPLE_SQL = "WITH" + _KEPT + """,
+r AS (SELECT DISTINCT order_book_id, datetime, """ + ", ".join(f"{_nn(c)} AS {c}" for c in (
+    "open", "high", "low", "close", "volume", "total_turnover", "num_trades")) + """,
+        time_bucket(INTERVAL 5 MINUTE, datetime - INTERVAL 1 MICROSECOND) + INTERVAL 5 MINUTE AS bar_end,
+        """ + ", ".join(f"{_nn(c)} AS x_{c}" for c in ("limit_up", "limit_down", "prev_close")) + """
+      FROM kept)
+SELECT order_book_id, bar_end AS datetime,
+  first(open ORDER BY datetime, open) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+  last(close ORDER BY datetime, close) FILTER (close IS NOT NULL) AS close,
+  sum(volume) AS volume, sum(total_turnover) AS total_turnover, sum(num_trades) AS num_trades
+FROM r GROUP BY order_book_id, bar_end
+"""

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from bourse import catalog
 from bourse.functions.flags import blank_to_null
+from bourse.operators.dedupe import latest_by_key
 from bourse.session import fresh_dir
 from bourse.sources.landed import read_landed
-from bourse.sources.store import write_partitions
+from bourse.sources.store import exists, write_partitions
 
 ITEM_COLUMNS = ["news_id", "api", "src", "pub_time", "title", "content", "channels", "content_hash",
                 "first_seen_at", "last_seen_at"]
 RECORD_COLUMNS = ["news_id", "api", "src", "pub_time", "title", "content", "channels", "content_hash", "fetched_at"]
 ROW_CAPS = {"major_news": 400, "news": 1500}  # rows per request before the vendor truncates
+WINDOW = ["api", "src", "win_start", "win_end"]
 MIN_KEYWORD = 3
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -163,39 +165,55 @@ def archive_read(spark: SparkSession, path: str) -> DataFrame:
                      F.col("row.content").alias("content"), F.col("row.channels").alias("channels"))
 
 
-def fetch_log(feed: DataFrame) -> DataFrame:
-    """One row per landed fetch window with its row count and whether it hit the vendor cap."""
-    caps = F.create_map(*[x for k, v in ROW_CAPS.items() for x in (F.lit(k), F.lit(v))])
-    log = feed.groupBy("api", "src", "win_start", "win_end", "fetched_at").agg(F.count(F.lit(1)).alias("n_rows"))
-    return log.withColumn("saturated", F.col("n_rows") >= caps[F.col("api")])
-
-
-def days_done(feed: DataFrame, today: str) -> DataFrame:
-    """Source-days finished: every fetch window of the day below the cap, and the day before ``today``."""
-    log = fetch_log(feed).withColumn("day", F.date_format(F.to_timestamp("win_start", "yyyy-MM-dd HH:mm:ss"),
-                                                          "yyyyMMdd"))
-    per = log.groupBy("api", "src", "day").agg(F.bool_and(~F.col("saturated")).alias("ok"),
-                                               F.sum("n_rows").alias("n_rows"), F.max("fetched_at").alias("finished_at"))
-    return per.where(F.col("ok") & (F.col("day") < today)).select("api", "src", "day", F.col("n_rows").cast("long"),
-                                                                  "finished_at")
-
-
-def split_windows(feed: DataFrame, min_seconds: int = 60) -> DataFrame:
-    """Windows at the row cap, cut into halves to request again; one-minute windows are marked saturated."""
-    log = fetch_log(feed).where("saturated")
-    ws = F.to_timestamp("win_start", "yyyy-MM-dd HH:mm:ss")
-    we = F.to_timestamp("win_end", "yyyy-MM-dd HH:mm:ss")
-    span = F.unix_timestamp(we) - F.unix_timestamp(ws) + 1
-    log = log.withColumn("_s", span)
-    mid = F.from_unixtime(F.unix_timestamp(ws) + F.floor(F.col("_s") / 2) - 1, "yyyy-MM-dd HH:mm:ss")
-    mid_next = F.from_unixtime(F.unix_timestamp(ws) + F.floor(F.col("_s") / 2), "yyyy-MM-dd HH:mm:ss")
-    halves = F.when(F.col("_s") > min_seconds, F.array(
-        F.struct(F.col("win_start").alias("start"), mid.alias("end")),
-        F.struct(mid_next.alias("start"), F.col("win_end").alias("end"))))
-    out = log.select("api", "src", "win_start", "win_end", "n_rows", (F.col("_s") <= min_seconds).alias("saturated_min"),
-                     F.explode_outer(halves).alias("h"))
-    return out.select("api", "src", "win_start", "win_end", "n_rows", "saturated_min",
-                      F.col("h.start").alias("next_start"), F.col("h.end").alias("next_end"))
+def fetch_log(feed: DataFrame, caps: dict[str, int] = ROW_CAPS) -> DataFrame:
+    """One row per requested window, with its day, its largest row count and whether it hit the vendor's cap."""
+    cap = F.create_map(*[F.lit(x) for pair in caps.items() for x in pair])
+    fetches = feed.groupBy(*WINDOW, "fetched_at").agg(F.count(F.lit(1)).alias("n_rows"))
+    log = fetches.groupBy(*WINDOW).agg(F.max("n_rows").alias("n_rows"), F.max("fetched_at").alias("fetched_at"))
+    return log.select(*WINDOW, F.regexp_replace(F.substring("win_start", 1, 10), "-", "").alias("day"), "n_rows",
+                      "fetched_at", (F.col("n_rows") >= cap[F.col("api")]).alias("capped"))
+
+
+def windows_to_fetch(log: DataFrame) -> DataFrame:
+    """Halves of capped windows that nobody has fetched yet.
+
+    Once these have landed, the next call halves those that hit the cap again. Windows of a minute or less can't be
+    halved; they stay as they are. Nothing to fetch means that every row that can be had is there.
+    """
+    start, end = (F.unix_timestamp(c, "yyyy-MM-dd HH:mm:ss") for c in ("win_start", "win_end"))
+    middle = F.floor((start + end + 1) / 2)
+    halves = log.where("capped").where(end - start + 1 > 60).select("api", "src", "day", F.explode(F.array(
+        F.struct(F.col("win_start"), F.from_unixtime(middle - 1).alias("win_end")),
+        F.struct(F.from_unixtime(middle).alias("win_start"), F.col("win_end")))).alias("half"))
+    return halves.select("api", "src", "day", "half.*").join(log, WINDOW, "left_anti")
+
+
+def days_done(log: DataFrame, today: str) -> DataFrame:
+    """Days before ``today`` of which no window is left to fetch, per source."""
+    per_day = log.groupBy("api", "src", "day").agg(F.sum("n_rows").alias("n_rows"),
+                                                   F.max("fetched_at").alias("finished_at"))
+    return per_day.where(F.col("day") < today).join(windows_to_fetch(log), ["api", "src", "day"], "left_anti")
+
+
+def mark_days_done(spark: SparkSession, feed: DataFrame, path: str, today: str, refresh: bool = False) -> DataFrame:
+    """Add the finished days of a feed to the marks at ``path``, skipping marked days unless refreshed; all marks."""
+    log = fetch_log(feed)
+    if exists(spark, path) and not refresh:
+        log = log.join(spark.read.parquet(path), ["api", "src", "day"], "left_anti")
+    days_done(log, today).write.mode("append").parquet(path)
+    return latest_by_key(spark.read.parquet(path), ["api", "src", "day"], "finished_at")
+
+
+def stock_mentions(items: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per stock and day, the items whose title or content holds the stock's six-digit code as a number of its own."""
+    text = F.concat_ws(" ", "title", "content")
+    codes = F.array_distinct(F.regexp_extract_all(text, F.lit("(?<![0-9])[0-9]{6}(?![0-9])"), F.lit(0)))
+    named = items.where(F.col("pub_time").isNotNull()).select(
+        "api", "src", F.regexp_replace(F.substring("pub_time", 1, 10), "-", "").alias("day"),
+        F.explode(codes).alias("symbol"))
+    return named.join(stocks.select("ts_code", "symbol").distinct(), "symbol").groupBy("ts_code", "day").agg(
+        F.count(F.lit(1)).alias("items"), F.count_if(F.col("api") == "major_news").alias("major_items"),
+        F.countDistinct("src").alias("sources"))
 
 
 def write_items(items: DataFrame, path: str) -> None:
@@ -250,13 +268,19 @@ def news_raw_archive_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def news_day_done_job(spark: SparkSession, source_dir: str, today: str = "20250101") -> DataFrame:
-    """Source-days whose fetch windows all stayed under the cap, before ``today``."""
-    return days_done(read_landed(spark, source_dir, "news_feed"), today)
+    """Mark the source-days before ``today`` that are fetched to the end; the marks."""
+    return mark_days_done(spark, read_landed(spark, source_dir, "news_feed"), fresh_dir(spark, "news-days"), today)
 
 
 def news_window_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Capped fetch windows and the halves to fetch again."""
-    return split_windows(read_landed(spark, source_dir, "news_feed"))
+    """Halves of capped fetch windows that are still to be fetched."""
+    return windows_to_fetch(fetch_log(read_landed(spark, source_dir, "news_feed")))
+
+
+def news_stock_mentions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many items and sources name each stock on each day."""
+    items = upsert_items(normalise(read_landed(spark, source_dir, "news_feed")))
+    return stock_mentions(items, read_landed(spark, source_dir, "stock_basic"))
 
 
 # ---- reference SQL ----------------------------------------------------------------------------
@@ -333,3 +357,14 @@ SELECT api, src, strftime(strptime(win_start, '%Y-%m-%d %H:%M:%S'), '%Y%m%d') AS
        CASE WHEN api = 'major_news' THEN pub_time ELSE datetime END AS time, title, content, channels
 FROM news_feed
 """
+
+# Items and sources per stock and day that name the stock's code with no digit beside it.
+NEWS_STOCK_MENTIONS_SQL = _ITEMS_SQL + """,
+codes AS (SELECT DISTINCT news_id, api, src, replace(substr(pub_time, 1, 10), '-', '') AS day, unnest(
+            regexp_extract_all(regexp_replace(concat_ws(' ', title, content), '[^0-9]+', '  ', 'g'),
+                               '(?:^| )([0-9]{6})(?: |$)', 1)) AS symbol
+          FROM it WHERE pub_time IS NOT NULL)
+SELECT ts_code, day, count(*) AS items, count(*) FILTER (api = 'major_news') AS major_items,
+       count(DISTINCT src) AS sources
+FROM codes JOIN stock_basic USING (symbol) GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from bourse.operators.sample import first_rows
 from bourse.plans.adjust import latest_bars
 from bourse.plans.calendar import merged_calendar
 from bourse.session import fresh_dir
+from bourse.sources.feeds import feed_rows
 from bourse.sources.landed import read_landed
 
 FINDING_COLUMNS = catalog.columns(catalog.FINDING)
@@ -118,13 +119,14 @@ def factor_jump_findings(adj_factor: DataFrame, table: str = "adj_factor", thres
     return _finish(counts, table, samples)
 
 
-def factor_findings(adj_factor: DataFrame, table: str = "adj_factor", with_jumps: bool = True) -> DataFrame:
+def factor_findings(adj_factor: DataFrame, table: str = "adj_factor", with_jumps: bool = True,
+                    threshold: float = 0.5) -> DataFrame:
     """Findings of a factor table: per-day duplicate keys and non-positive factors, and range-wide jumps."""
     out = duplicate_key_findings(adj_factor, table).unionByName(
         row_rule_findings(adj_factor, table, factor_rules(), ["ts_code", "adj_factor"])
     )
     if with_jumps:
-        out = out.unionByName(factor_jump_findings(adj_factor, table))
+        out = out.unionByName(factor_jump_findings(adj_factor, table, threshold))
     return out
 
 
@@ -372,7 +374,10 @@ def quality_run_full_job(spark: SparkSession, source_dir: str, start_date: str =
     report_dir = fresh_dir(spark, "quality-report")
     findings.write.parquet(f"{report_dir}/findings_table")
     stored = spark.read.parquet(f"{report_dir}/findings_table")
-    write_report(spark, stored, summary(stored, {"daily_kline": b, "adj_factor": f}), report_dir,
+    # the summary leaves out return jumps and days without factors, which only the findings list
+    factor_day = (F.col("rule") == "missing_partition") & (F.col("table") == "adj_factor")
+    counted = stored.where(~(factor_day | (F.col("rule") == "adjusted_return_jump")))
+    write_report(spark, stored, summary(counted, {"daily_kline": b, "adj_factor": f}), report_dir,
                  {"mode": "full", "start_date": start_date, "end_date": end_date, "market": "stock"})
     return stored
 
@@ -385,11 +390,30 @@ def quality_daily_mode_job(spark: SparkSession, source_dir: str, date: str = "20
 
 def calendar_disk_integrity_job(spark: SparkSession, source_dir: str, start_date: str = RUN_START,
                                 end_date: str = RUN_END) -> DataFrame:
-    """Open SSE days without bars and bar days that are not open."""
+    """Open SSE days without bars and bar days that are not open; the verdict is written beside the stored rows."""
     open_days = cal.trading_days(merged_calendar(spark, source_dir), "SSE", start_date, end_date)
     data_days = read_landed(spark, source_dir, "daily_kline").where(
         F.col("trade_date").between(start_date, end_date)).select("trade_date").distinct()
-    return disk_integrity(open_days, data_days)
+    report_dir = fresh_dir(spark, "calendar-integrity")
+    disk_integrity(open_days, data_days).write.parquet(f"{report_dir}/problems")
+    stored = spark.read.parquet(f"{report_dir}/problems")
+    status = "failed" if integrity_failed(stored) else "passed"
+    spark.createDataFrame([(status,)], "status string").write.json(f"{report_dir}/status")
+    return stored
+
+
+# Bar tables beside the stock bars that the same rules check.
+OTHER_BAR_TABLES = {"index_daily": "index", "fund_daily": "etf", "fut_daily": "futures", "opt_daily": "option"}
+
+
+def index_bar_quality_targets_job(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Findings of index, ETF, futures and option bars, and of ETF factors that move by more than 50 %."""
+    out = factor_findings(feed_rows(spark, source_dir, "fund_adj"), "fund_adj", threshold=threshold).select(
+        F.lit("etf").alias("market"), "*")
+    for table, market in OTHER_BAR_TABLES.items():
+        found = bar_findings(feed_rows(spark, source_dir, table), table)
+        out = out.unionByName(found.select(F.lit(market).alias("market"), "*"))
+    return out
 
 
 def row_count_drop_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,8 +19,11 @@ from bourse.functions.dates import normalise_date
 from bourse.functions.flags import is_open_value, is_valid_finance_code
 from bourse.operators.select import and_all, date_filter, eq_filters, in_filter, spec_read
 from bourse.sources import store
+from bourse.sources.feeds import (ETF_TABLES, FEED_TABLES, FUTURES_TABLES, INDEX_TABLES, OPTION_TABLES, STATEMENT_TABLES,
+                                 feed_table)
 from bourse.sources.landed import read_landed
 
+FIRST_DAY = "19900101"  # before any listing: an open start for reads that need a bound
 BAR = tuple(catalog.DAILY_BAR_COLUMNS)
 CODE_DATE = ("ts_code", "trade_date")
 
@@ -298,6 +301,8 @@ def query_dispatch_job(spark: SparkSession, source_dir: str, api_name: str = "da
                "major_news": news.major_news_search_job}
     if name in derived:
         return derived[name](spark, source_dir, **kwargs)
+    if name in STATEMENT_TABLES:
+        return finance.finance_statement_reads_job(spark, source_dir, name, **kwargs)
     if name not in SPECS:
         raise ValueError(f"unknown query {api_name!r}")
     spec = SPECS[name]
@@ -308,6 +313,8 @@ def query_dispatch_job(spark: SparkSession, source_dir: str, api_name: str = "da
 
         df = merged_calendar(spark, source_dir)
         kwargs.setdefault("exchange", "SSE")
+    elif spec.path_name in FEED_TABLES:
+        df = feed_table(spark, source_dir, spec.path_name)
     else:
         df = read_landed(spark, source_dir, spec.path_name)
     codes = kwargs.pop(spec.code_column, None) if spec.code_column and name != "stock_basic" else None
@@ -316,6 +323,65 @@ def query_dispatch_job(spark: SparkSession, source_dir: str, api_name: str = "da
     return read_spec(df, spec, codes=codes, **kwargs)
 
 
+def table_group(spark: SparkSession, source_dir: str, tables, table: str | None, **kwargs) -> DataFrame:
+    """One table of a group by its own read, or, without a name, all rows of all of them under ``table_name``."""
+    if table is not None:
+        if table not in tables:
+            raise ValueError(f"{table} is none of {', '.join(tables)}")
+        return query_dispatch_job(spark, source_dir, table, **kwargs)
+    if kwargs:
+        raise ValueError("filters need a table")
+    out = None
+    for name in tables:
+        columns = SPECS[ALIASES.get(name, name)].columns
+        rows = feed_table(spark, source_dir, name).select(F.lit(name).alias("table_name"), *columns)
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
+
+
+def etf_table_reads_job(spark: SparkSession, source_dir: str, table: str | None = None, **kwargs) -> DataFrame:
+    """ETF lists, tracked indices, bars, factors, share sizes and baskets."""
+    return table_group(spark, source_dir, ETF_TABLES, table, **kwargs)
+
+
+def futures_table_reads_job(spark: SparkSession, source_dir: str, table: str | None = None, **kwargs) -> DataFrame:
+    """Futures contracts, bars, holdings, receipts, settlement, main contracts, limits and weekly statistics."""
+    return table_group(spark, source_dir, FUTURES_TABLES, table, **kwargs)
+
+
+def option_table_reads_job(spark: SparkSession, source_dir: str, table: str | None = None, **kwargs) -> DataFrame:
+    """Option contracts and daily bars."""
+    return table_group(spark, source_dir, OPTION_TABLES, table, **kwargs)
+
+
+def index_table_reads_job(spark: SparkSession, source_dir: str, table: str | None = None, **kwargs) -> DataFrame:
+    """Index announcements, index and industry-index bars, and the industry tree."""
+    return table_group(spark, source_dir, INDEX_TABLES, table, **kwargs)
+
+
+def industry_member_latest_job(spark: SparkSession, source_dir: str, system: str | None = None, ts_code=None,
+                               **filters) -> DataFrame:
+    """Industry members of both classifications (``sw``, ``ci``), the last fetched row per stock, industry and entry."""
+    out = None
+    for name, table in (("sw", "sw_member"), ("ci", "ci_member")):
+        if system in (None, name):
+            rows = read_spec(feed_table(spark, source_dir, table), SPECS[ALIASES[table]], ts_code, **filters)
+            rows = rows.select(F.lit(name).alias("system"), "*")
+            out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        raise ValueError(f"unknown classification {system!r}")
+    return out
+
+
+def holder_trade_read_job(spark: SparkSession, source_dir: str, ts_code=None, start_date: str = FIRST_DAY,
+                          **kwargs) -> DataFrame:
+    """Holder trades without identical rows, newest announcement first."""
+    if "ann_date" in kwargs and start_date == FIRST_DAY:
+        start_date = None
+    return read_spec(feed_table(spark, source_dir, "stk_holdertrade"), SPECS["stk_holdertrade"], ts_code,
+                     start_date=start_date, **kwargs)
+
+
 # ---- reference SQL ----------------------------------------------------------------------------
 
 # Landed bars of January 2024 in code and date order, without the landing time.

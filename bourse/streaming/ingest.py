@@ -4,8 +4,8 @@ Landed files arrive over time in a folder. Each stream runs with
 ``trigger(availableNow=True)`` and a checkpoint, so a run takes only files it
 has not seen, and a restart resumes from the checkpoint. Every micro-batch:
 
-1. stages its rows under its own epoch (overwriting that epoch, so a replayed
-   batch cannot double rows);
+1. stages its rows by epoch and month (overwriting that epoch, so a replayed
+   batch cannot double rows, and later batches read only the months they touch);
 2. rewrites, from all staged rows, only the day partitions the batch touched
    (dynamic overwrite), so a late first landing replaces what an earlier batch
    wrote and the final table equals the batch load;
@@ -52,19 +52,22 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoin
     query.awaitTermination()
 
 
-def stage(batch: DataFrame, path: str, epoch: int) -> None:
-    """Keep a micro-batch's rows under its epoch; a replay of the epoch overwrites them."""
-    (batch.withColumn("_epoch", F.lit(int(epoch))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(path))
+def stage(batch: DataFrame, path: str, epoch: int, day: str) -> list[str | None]:
+    """Keep a micro-batch's rows by epoch and month, a replay overwriting them; the days it touches."""
+    rows = batch.withColumn("_epoch", F.lit(int(epoch))).withColumn("_month", F.substring(day, 1, 6))
+    store.write_partitions(rows, path, ["_epoch", "_month"], large=True)
+    # at most one entry per calendar day
+    return [r[0] for r in batch.select(day).distinct().collect()]
 
 
-def staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("_epoch", T.LongType())])
-    return store.read_table(spark, path, full).drop("_epoch")
-
-
-def _copy(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields))
+def staged(spark: SparkSession, path: str, schema: T.StructType, day: str, days: list[str | None]) -> DataFrame:
+    """All staged rows of some days, null included; the scan skips the folders of other months."""
+    full = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType()), T.StructField("_month", T.StringType())])
+    dated = [d for d in days if d is not None]
+    wanted = F.col("_month").isin(sorted({d[:6] for d in dated})) & F.col(day).isin(dated)
+    if None in days:
+        wanted = wanted | (F.col("_month").isNull() & F.col(day).isNull())
+    return store.read_table(spark, path, full).where(wanted).drop("_epoch", "_month")
 
 
 # ---- daily bars ------------------------------------------------------------------------------
@@ -79,9 +82,9 @@ def daily_bar_batch(spark: SparkSession, lake_dir: str, calendar: DataFrame, tod
         F.col("cal_date").alias("trade_date"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        stage(batch, stage_path, epoch)
-        touched = batch.select("trade_date").distinct().join(days, "trade_date", "left_semi")
-        rows = staged(spark, stage_path, _copy(catalog.DAILY_KLINE_LANDED)).join(touched, "trade_date", "left_semi")
+        touched = stage(batch, stage_path, epoch, "trade_date")
+        rows = staged(spark, stage_path, catalog.DAILY_KLINE_LANDED, "trade_date", touched).join(
+            F.broadcast(days), "trade_date", "left_semi")
         rows = loads.first_landing(rows).select(*loads.BAR_COLUMNS).persist()
         store.write_partitions(rows, table, ["trade_date"])
         counts = rows.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -164,9 +167,7 @@ def stream_minute(spark: SparkSession, landed: str, lake_dir: str, checkpoint: s
         kept, bad = minute.normalise(batch)
         bad.withColumn("_epoch", F.lit(int(epoch))).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(f"{lake_dir}/_quarantine/stock_minute")
-        stage(kept, stage_path, epoch)
-        touched = kept.select("trade_date").distinct()
-        rows = staged(spark, stage_path, _copy(schema)).join(touched, "trade_date", "left_semi")
+        rows = staged(spark, stage_path, schema, "trade_date", stage(kept, stage_path, epoch, "trade_date"))
         store.write_partitions(rows, table, ["trade_date"], large=True)
         store.append_ledger(spark, f"{lake_dir}/_ledger", rows.groupBy("trade_date").count().select(
             F.lit("stock_minute").alias("table_name"), F.col("trade_date").alias("day"),
@@ -184,7 +185,13 @@ def minute_errors(spark: SparkSession, table: str, calendar: DataFrame) -> DataF
 def minute_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed minute bars into a fresh store; the stored rows."""
     lake = fresh_dir(spark, "minute-stream")
-    table = stream_minute(spark, f"{source_dir.rstrip('/')}/stock_minute.parquet", lake, f"{lake}/_checkpoint")
+    # the files' own schema, so that columns no schema declares are kept
+    table = stream_minute(spark, f"{source_dir.rstrip('/')}/stock_minute.parquet", lake, f"{lake}/_checkpoint",
+                          minute.read_minute(spark, source_dir).schema)
+    missing = minute_errors(spark, table, merged_calendar(spark, source_dir))
+    store.append_ledger(spark, f"{lake}/_ledger", missing.select(
+        F.lit("stock_minute").alias("table_name"), F.col("trade_date").alias("day"), F.lit(0).alias("n_rows"),
+        F.lit("no_rows").alias("status")))
     return minute.read_stored_minute(spark, table)
 
 
@@ -200,11 +207,8 @@ def stream_news(spark: SparkSession, landed: str, lake_dir: str, checkpoint: str
 
     def handle(batch: DataFrame, epoch: int) -> None:
         records = news.normalise(batch).withColumn("pub_day", day)
-        stage(records, stage_path, epoch)
-        # items without a time share the null day, which only a null-safe comparison matches
-        touched = records.select(F.col("pub_day").alias("touched_day")).distinct()
-        allrec = (staged(spark, stage_path, _copy(rec_schema))
-                  .join(touched, F.col("pub_day").eqNullSafe(F.col("touched_day")), "left_semi").drop("pub_day"))
+        allrec = staged(spark, stage_path, rec_schema, "pub_day", stage(records, stage_path, epoch, "pub_day")).drop(
+            "pub_day")
         items = news.upsert_items(allrec).withColumn("pub_day", day)
         store.write_partitions(items, f"{lake_dir}/news_item", ["pub_day"], large=True)
         revs = news.revisions(allrec).join(allrec.select("news_id", "pub_time").distinct(), "news_id")
