@@ -1,7 +1,7 @@
 """Find credentials in texts and tell leaked ones from examples by who holds them.
 
 Patterns give candidate values with their places. Each value is counted over the whole corpus by distinct owner and
-repository: a value that many owners hold is a copied example, one that a single owner holds looks live. Bare keys,
+repository: a value that many owners or many repositories hold is a copied example, any other looks live. Bare keys,
 which no pattern can tell from other long tokens, are reported only if they look live. Everything runs as built-in
 column functions.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bourse.llm.tables import kept, read_table
 
-#: Owners that must hold a value for it to count as a widely copied example.
-COPIED_OWNERS = 3
+#: A value is a widely copied example if so many owners hold it, or so many repositories of any owners. A repository
+#: with a leaked key may have some copies of its own, so it takes more of them.
+COPIED_OWNERS, COPIED_REPOSITORIES = 3, 100
 
 
 class Kind(NamedTuple):
@@ -71,8 +72,8 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """One row for each row of ``docs``: doc_id, ``spans``, ``live`` and ``copied``.
 
     ``docs`` has doc_id, text and the two columns that name who holds a text. A span has start, end (exclusive),
-    kind and digest; all arrays are in order of start. ``live`` holds the digests of values with one owner,
-    ``copied`` those that at least COPIED_OWNERS owners hold. Null texts have no spans. A null owner or repository
+    kind and digest; all arrays are in order of start. ``copied`` holds the digests of values that at least
+    COPIED_OWNERS owners or COPIED_REPOSITORIES repositories hold, ``live`` all others. Null texts have no spans. A null owner or repository
     counts as one of its own, and rows that repeat a doc_id share ``live`` and ``copied``.
     """
     text = F.coalesce("text", F.lit(""))
@@ -88,11 +89,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
                           F.explode(F.array_distinct(F.transform(F.concat("base", "keys"), lambda x: x["digest"])))
                           .alias("digest"))
     # distinct holders first, so that a value copied everywhere is a few rows by the time its owners are counted
-    holders = values.groupBy("digest", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
-    spread = holders.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    holders = (values.select("digest", "owner", "repository").distinct()
+               .groupBy("digest", "owner").agg(F.count("*").alias("repositories")))
+    spread = holders.groupBy("digest").agg(
+        ((F.count("*") >= COPIED_OWNERS) | (F.sum("repositories") >= COPIED_REPOSITORIES)).alias("spread"))
     of_doc = (values.select("doc_id", "digest").join(spread, "digest").groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("owners") == 1, F.col("digest"))).alias("live"),
-        F.collect_set(F.when(F.col("owners") >= COPIED_OWNERS, F.col("digest"))).alias("copied"))
+        F.collect_set(F.when(~F.col("spread"), F.col("digest"))).alias("live"),
+        F.collect_set(F.when(F.col("spread"), F.col("digest"))).alias("copied"))
         .withColumnRenamed("doc_id", "of_doc"))
     none = F.array().cast("array<string>")
     joined = found.join(of_doc, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
