@@ -1,9 +1,10 @@
 """Remove lines and sentences that an earlier document already has.
 
-Texts are cut into lines and the lines into sentences. Each unit of enough words is normalised to its lower-cased words
-and hashed; equal hashes meet in one shuffle, the earliest occurrence stays, and the others are reported with their
-places in the original text. Because a line and its sentences are both units, a passage is found whether it fills
-whole lines or was pasted inside one.
+Texts are cut into lines and the lines into sentences. A line or sentence of few words is joined with the next ones, and
+also with the ones before it, until the run has enough words. Each such unit is normalised to its lower-cased words and
+hashed; equal hashes meet in one shuffle, the earliest occurrence stays, and the others are reported with their places
+in the original text. Because lines and sentences both make units, a passage is found whether it fills whole lines or
+was pasted inside one, and however short its lines and sentences are.
 """
 
 from collections.abc import Iterator
@@ -28,12 +29,17 @@ def _units(chunk) -> tuple[np.ndarray, ...]:
     stops = _SENTENCE_ENDS[raw]
     stops[:-1] &= raw[1:] <= 0x20
     sentence_ends = np.flatnonzero(stops)
+    texts = np.searchsorted(starts, chunk.offsets)
     found = []
     for borders in (line_ends, np.union1d(line_ends, sentence_ends)):
         edges = np.unique(np.searchsorted(starts, np.concatenate([chunk.offsets, borders + 1])))
-        first, last = edges[:-1], edges[1:]
-        some = last - first >= SHORTEST_UNIT
-        found.append(np.stack([first[some], last[some]]))
+        # the nearest border that leaves enough words: a long unit's own one, or that of a later or an earlier unit
+        after = np.searchsorted(edges, edges + SHORTEST_UNIT)
+        before = np.searchsorted(edges, edges - SHORTEST_UNIT, side="right") - 1
+        first = np.concatenate([edges[after < len(edges)], edges[before[before >= 0]]])
+        last = np.concatenate([edges[after[after < len(edges)]], edges[before >= 0]])
+        inside = np.searchsorted(texts, first, side="right") == np.searchsorted(texts, last - 1, side="right")
+        found.append(np.stack([first[inside], last[inside]]))
     first, last = np.unique(np.concatenate(found, axis=1), axis=1)
     if not len(first):
         return (first,) * 5
@@ -66,8 +72,8 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     """One row per repeated unit: doc_id, start, end, and the place that keeps it: first_doc_id, first_start.
 
     ``docs`` has doc_id and text. Places are character offsets in the text, ends exclusive. Documents rank by doc_id,
-    and a repetition within one document counts too. Units of fewer than SHORTEST_UNIT words, and so null and empty
-    texts, never repeat. A null doc_id ranks last. Repeated rows are one document and keep their text.
+    and a repetition within one document counts too. Texts of fewer than SHORTEST_UNIT words, and so null and empty
+    ones, never repeat. A null doc_id ranks last. Repeated rows are one document and keep their text.
     """
     kind = dict(docs.dtypes)["doc_id"]
     units = kept(docs.select("doc_id", "text").mapInArrow(
