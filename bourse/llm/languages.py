@@ -2,7 +2,7 @@
 
 Byte trigram frequencies are counted for each language over all learning documents. A text is then a mixture: every
 word was written in one of the languages, and expectation-maximisation finds the proportions that explain all words
-best. Sets of one, two, ... languages compete, and each further language must raise the likelihood by more than its
+best. Sets of one, two, ... up to all languages compete, and each further language must raise the likelihood by more than its
 penalty.
 """
 
@@ -19,7 +19,6 @@ from bourse.llm.tables import fold, read_table
 from bourse.llm.words import PLAIN_WORDS, lower_bytes, text_chunks, word_spans
 
 GRAM_BITS = 16
-LARGEST_SET = 3
 STEPS = 8
 
 
@@ -103,7 +102,7 @@ def identify(texts: pa.Array, model: LanguageModel) -> list[np.ndarray | None]:
         shares, _ = proportions(likely, first, sizes, np.ones((len(some), len(model.names))))
         ranks = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
         best, value = shares, np.full(len(some), -np.inf)
-        for count in range(1, min(LARGEST_SET, len(model.names)) + 1):
+        for count in range(1, len(model.names) + 1):
             own, fits = proportions(likely, first, sizes, (ranks < count).astype(float))
             fits = fits - count * (1 + np.log(sizes))
             best, value = np.where((fits > value)[:, None], own, best), np.maximum(fits, value)
