@@ -14,8 +14,8 @@ from bourse.llm.tables import kept, read_table
 LEADING_TOKENS = 3
 SHORTEST_LINE = 3
 FIELD = "<*>"
-#: A template recurs if this share of all documents uses it, and at least so many.
-RECURRING_SHARE, RECURRING_DOCUMENTS = 5e-4, 10
+#: A template recurs if so many documents use it, however many there are in all.
+RECURRING_DOCUMENTS = 10
 #: Different looks among the documents of a template; copies of few documents have fewer.
 DISTINCT_LOOKS = 0.5
 #: Tokens of a template that must be fixed.
@@ -43,15 +43,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     # named before the lines are unnested, so that it's worked out once for a text and not for each line
     documents = documents.withColumn("look", F.array_min("lines.leaf"))
     seen = documents.select("look", F.explode(F.array_distinct(F.array_compact("lines.leaf"))).alias("leaf"))
-    least = max(RECURRING_DOCUMENTS, RECURRING_SHARE * docs.count())
+    least = RECURRING_DOCUMENTS
     common = kept(_recurring(seen.groupBy("leaf", "look").agg(F.count("*").alias("n")), "leaf", least).select("leaf"),
                   "leaves")
 
-    # a share of all documents at least has each of these leaves, so their number doesn't grow with the documents
     lines = documents.select("doc_id", "text_key", "look", F.explode("lines").alias("own")).select(
         "doc_id", "text_key", "look", "own.*").filter("leaf is not null")
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
-    lines = kept(lines.join(F.broadcast(common), "leaf").select(
+    lines = kept(lines.join(common, "leaf").select(
         "doc_id", "text_key", "look", "nth", "leaf", masked.alias("line")), "lines")
     # read back, the join shuffles both sides itself, and Spark can split a line that very many documents have
     templates = kept(_templates(lines, least), "line-templates")
