@@ -3,7 +3,8 @@
 Lines are parsed as in a log-template tree: the number of tokens and the leading tokens choose a leaf, and inside a leaf
 a token that is rare at its position is a variable field. What remains is the line's template. A template that many
 documents use is boilerplate, and all its lines go. Copies of one document repeat all their lines together, so documents
-count once for each distinct overall look; the lines of copied documents stay for a duplicate search to deal with.
+count once for each distinct look. A document with enough lines of its own looks like one of these, any other like one of
+the lines it shares; so the lines of copied documents stay for a duplicate search to deal with.
 Everything runs as built-in column functions.
 """
 
@@ -14,10 +15,10 @@ from bourse.llm.tables import kept, read_table
 LEADING_TOKENS = 3
 SHORTEST_LINE = 3
 FIELD = "<*>"
-#: A template recurs if so many documents use it, however many there are in all.
+#: A template recurs if documents of so many looks use it, however many there are in all.
 RECURRING_DOCUMENTS = 10
-#: Different looks among the documents of a template; copies of few documents have fewer.
-DISTINCT_LOOKS = 0.5
+#: Lines that few documents share must make up this part of a document, or it counts as a copy of others.
+OWN_LINES = 0.2
 #: Tokens of a template that must be fixed.
 FIXED_TOKENS = 0.5
 
@@ -29,10 +30,27 @@ def _leaf(line: Column) -> Column:
     return F.when(F.size(tokens) >= SHORTEST_LINE, F.xxhash64(F.size(tokens), leading))
 
 
-def _recurring(counts: DataFrame, key: str, least: float) -> DataFrame:
-    """Keys of ``counts(key, look, n)`` that enough documents of different looks share."""
-    return counts.groupBy(key).agg(F.sum("n").alias("documents"), F.count("*").alias("looks")).filter(
-        (F.col("looks") >= least) & (F.col("looks") >= DISTINCT_LOOKS * F.col("documents")))
+def _recurring(uses: DataFrame, key: str) -> DataFrame:
+    """Keys of ``uses(key, look)`` that documents of enough different looks share."""
+    return (uses.select(key, "look").distinct().groupBy(key).agg(F.count("*").alias("looks"))
+            .filter(F.col("looks") >= RECURRING_DOCUMENTS).select(key))
+
+
+def _common_leaves(documents: DataFrame) -> DataFrame:
+    """For each document with leaves that many looks share: of_doc, of_text, its look and these leaves."""
+    seen = kept(documents.select("doc_id", "text_key", F.explode(F.array_distinct(F.array_compact("lines.leaf")))
+                                 .alias("leaf")), "leaves")
+    shared = kept(seen.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= RECURRING_DOCUMENTS)
+                  .select("leaf", F.lit(True).alias("shared")), "shared-leaves")
+    own = F.when(F.col("shared").isNull(), F.col("leaf"))
+    common = F.when(F.col("shared"), F.col("leaf"))
+    looks = (seen.join(shared, "leaf", "left").groupBy("doc_id", "text_key").agg(
+        F.when(F.count(own) >= OWN_LINES * F.count("*"), F.min(own)).otherwise(F.min(common)).alias("look"),
+        F.collect_set(common).alias("leaves")))
+    uses = kept(looks.select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "look",
+                             F.explode("leaves").alias("leaf")), "looks")
+    return (uses.join(kept(_recurring(uses, "leaf"), "common-leaves"), "leaf").groupBy("of_doc", "of_text", "look")
+            .agg(F.collect_set("leaf").alias("leaves")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -40,34 +58,27 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     marked = F.transform(F.split("text", "\n"), lambda line, nth: F.struct(
         nth.alias("nth"), _leaf(line).alias("leaf"), line.alias("line")))
     documents = docs.select("doc_id", F.xxhash64("text").alias("text_key"), marked.alias("lines"))
-    # named before the lines are unnested, so that it's worked out once for a text and not for each line
-    documents = documents.withColumn("look", F.array_min("lines.leaf"))
-    seen = documents.select("look", F.explode(F.array_distinct(F.array_compact("lines.leaf"))).alias("leaf"))
-    least = RECURRING_DOCUMENTS
-    common = kept(_recurring(seen.groupBy("leaf", "look").agg(F.count("*").alias("n")), "leaf", least).select("leaf"),
-                  "leaves")
-
-    lines = documents.select("doc_id", "text_key", "look", F.explode("lines").alias("own")).select(
-        "doc_id", "text_key", "look", "own.*").filter("leaf is not null")
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
+    lines = documents.join(kept(_common_leaves(documents), "wanted").hint("merge"), same).select(
+        "doc_id", "text_key", "look", F.explode(F.filter("lines", lambda x: F.array_contains("leaves", x["leaf"])))
+        .alias("own")).select("doc_id", "text_key", "look", "own.*")
     masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
-    lines = kept(lines.join(common, "leaf").select(
+    lines = kept(lines.select(
         "doc_id", "text_key", "look", "nth", "leaf", masked.alias("line")), "lines")
     # read back, the join shuffles both sides itself, and Spark can split a line that very many documents have
-    templates = kept(_templates(lines, least), "line-templates")
+    templates = kept(_templates(lines), "line-templates")
     used = (lines.join(templates, ["leaf", "line"]).groupBy("template", "look", "doc_id", "text_key").agg(
         F.collect_set("nth").alias("nth")))
     used = kept(used, "templates")
-    counts = used.groupBy("template", "look").agg(F.count("*").alias("n"))
-    boilerplate = _recurring(counts, "template", least).select("template")
-    return (used.join(boilerplate, "template").groupBy("doc_id", "text_key")
+    return (used.join(_recurring(used, "template"), "template").groupBy("doc_id", "text_key")
             .agg(F.array_distinct(F.flatten(F.collect_list("nth"))).alias("dropped")))
 
 
-def _templates(lines: DataFrame, least: float) -> DataFrame:
+def _templates(lines: DataFrame) -> DataFrame:
     """The template of every distinct line in the leaves, where enough of its tokens are fixed."""
     distinct = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"))
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    fixed = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    fixed = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).filter(F.col("n") >= RECURRING_DOCUMENTS)
              .select("leaf", "at", "token", F.lit(True).alias("fixed")))
     marked = tokens.join(fixed, ["leaf", "at", "token"], "left").withColumn(
         "token", F.when(F.col("fixed"), F.col("token")).otherwise(FIELD))
