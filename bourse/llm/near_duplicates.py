@@ -2,37 +2,25 @@
 
 Each document's distinct word shingles are hashed once; the smallest hash in each of 64 bins is its signature, and
 empty bins borrow from a filled bin that a fixed random sequence picks ("optimal densification"). Four slots form a
-band, and documents that share a band fall in one bucket. A bucket yields star-shaped candidate edges to two centres,
-its best-connected and its smallest member, so candidates grow with the documents, not with the square of a group.
-Each candidate is confirmed on the full shingle sets. Documents with equal sets are joined up front and enter the
-search as one.
+band, and documents that share a band fall in one bucket. Buckets yield star-shaped candidate edges, members of a bucket
+that its stars leave in different groups are compared as well, and each candidate is confirmed on the full shingle sets.
+Documents with equal sets are joined up front and enter the search as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from bourse.llm.components import connected_components
+from bourse.llm.set_links import overlap_groups
 from bourse.llm.tables import kept, read_table
-from bourse.llm.words import SPACED_WORDS, mix, ngram_hashes, word_hashes
+from bourse.llm.words import ngram_hashes
 
 BINS, BAND_SLOTS = 64, 4
 _PROBES = np.random.default_rng(15).integers(0, BINS, (4096, BINS))
 _BAND_SALT = np.arange(BINS // BAND_SLOTS, dtype=np.uint64)[:, None] + np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text of fewer words has its whole sequence as one shingle."""
-    for _, hashes, bounds in word_hashes(texts, SPACED_WORDS):
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            own = hashes[start:end]
-            yield np.unique(ngram_hashes(own, max(1, min(size, len(own)))))
-
-
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of BINS hashes for each non-empty set."""
     edges = (np.arange(BINS + 1, dtype=np.float64) * 2.0 ** 64 / BINS)
@@ -52,43 +40,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return dense
 
 
-def _sketch(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, keys, bands, some = [], [], [], []
-            for own in shingle_sets(batch["text"], size):
-                counts.append(len(own))
-                keys.append([int(own.sum().view(np.int64)), int(mix(own).sum().view(np.int64))] if len(own) else None)
-                if len(own):
-                    some.append(own)
-                if len(some) >= 1000:
-                    bands.append(_bands(some))
-                    some = []
-            bands = np.concatenate([*bands, _bands(some)]).ravel()
-            width = BINS // BAND_SLOTS
-            offsets = np.concatenate([[0], np.cumsum(np.array(counts) > 0)]).astype(np.int32) * width
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_key", "bands"])
-    return run
-
-
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
+def _bands(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The buckets of each set, one for every band of its signature."""
+    if not sets:
+        return []
     slots = signatures(sets).reshape(len(sets), BINS // BAND_SLOTS, BAND_SLOTS)
     salted = np.concatenate([np.broadcast_to(_BAND_SALT, (len(sets), *_BAND_SALT.shape)), slots], axis=2)
-    return ngram_hashes(salted.reshape(-1), BAND_SLOTS + 1)[::BAND_SLOTS + 1].reshape(len(sets), BINS // BAND_SLOTS)
-
-
-def _sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, len(batch), 500):
-                rows = batch.slice(part, 500)
-                sets = [own.view(np.int64) for own in shingle_sets(rows["text"], size)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
-                                                 names=["doc_id", "shingles"])
-    return run
+    return list(ngram_hashes(salted.reshape(-1), BAND_SLOTS + 1)[::BAND_SLOTS + 1].reshape(len(sets), BINS // BAND_SLOTS))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -99,54 +57,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     what links connect. Documents without words, null texts included, are alone. Rows with a null doc_id get no
     group and are left out; rows that repeat a doc_id count once, with the text that sorts first.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    sketches = kept(docs.mapInArrow(
-        _sketch(shingle_words), "doc_id bigint, n_shingles bigint, set_key array<bigint>, bands array<bigint>"),
-        "sketches")
-    if sketches.groupBy("doc_id").count().filter("count > 1").limit(1).count():
-        docs = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
-        return near_duplicate_groups(docs, shingle_words, percent)
-
-    # documents with equal sets: the smallest id stands for all of them
-    classes = (sketches.filter("n_shingles > 0").groupBy("set_key")
-               .agg(F.min(F.struct("doc_id", "bands")).alias("least")))
-    stand_ins = kept(classes.select("set_key", "least.doc_id", "least.bands"), "classes")
-    pairs = _confirmed(docs, kept(_candidates(stand_ins), "candidates"), shingle_words, percent)
-    groups = connected_components(kept(pairs, "links"))
-    roots = (stand_ins.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("set_key", F.coalesce("component", "doc_id").alias("component")))
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return (overlap_groups(docs, _bands, shingle_words, percent)
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _candidates(stand_ins: DataFrame) -> DataFrame:
-    """Edges from every bucket member to the bucket's two centres."""
-    members = stand_ins.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = kept(members.join(sizes, "bucket"), "buckets")
-    # a text from which others were made shares more buckets, and larger ones, than any of its variants
-    reach = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"))
-    centres = (shared.join(reach, "doc_id").groupBy("bucket")
-               .agg(F.max(F.struct("reach", -F.col("doc_id"))).alias("top"), F.min("doc_id").alias("least"))
-               .select("bucket", F.explode(F.array_distinct(F.array(-F.col("top.col2"), "least"))).alias("centre")))
-    return (shared.select("bucket", "doc_id").join(centres, "bucket").filter("doc_id != centre")
-            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
-
-
-def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The candidate pairs whose full shingle sets overlap enough."""
-    # candidates grow with the documents, so the join never relies on their ids fitting in memory
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = kept(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
-                .mapInArrow(_sets(shingle_words), "doc_id bigint, shingles array<bigint>"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
-
-
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table on shingles of four words."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4)
