@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bourse.llm.components import connected_components
@@ -20,6 +21,10 @@ from bourse.llm.words import SPACED_WORDS, mix, ngram_hashes, word_hashes
 
 #: Words of 64 bits in the sketch that goes with each set.
 SKETCH_WORDS = 8
+#: Members whose buckets are sorted together by a task, and those that a range of buckets gets on average.
+DEALT_MEMBERS, RANGE_MEMBERS = 2_000_000, 250_000
+#: Most document ids that are sent to every task, about 100 MB.
+BROADCAST_IDS = 4_000_000
 #: Members of a large bucket that are compared at a time.
 BLOCK_MEMBERS = 1000
 
@@ -98,12 +103,9 @@ def overlap_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], lis
                .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "buckets")).alias("least")))
     stand_ins = kept(classes.select("set_key", "least.*"), "classes")
     members = _shared_buckets(stand_ins)
-    wanted = members.select("doc_id").distinct()
-    sets = kept(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
-                .mapInArrow(_sets(shingle_words), "doc_id bigint, shingles array<bigint>"), "sets")
-    links = _confirmed(sets, _stars(members, percent), percent)
+    links = _confirmed(docs, _stars(members, percent), shingle_words, percent)
     groups = connected_components(links)
-    more = _confirmed(sets, _between_groups(members, groups, percent), percent)
+    more = _confirmed(docs, _between_groups(members, groups, percent), shingle_words, percent)
     if more.limit(1).count():
         groups = connected_components(links.union(more))
     roots = (stand_ins.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -112,13 +114,83 @@ def overlap_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], lis
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, which packs better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _values(rows: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(row.as_buffer(), np.uint8).reshape(8, -1).T for row in rows]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *parts])).view(np.int64).ravel()
+
+
+def _dealt(ranges: int):
+    """Deal members of many sets to ranges of buckets.
+
+    Members that meet here already are ``met``. For each bucket only one row more goes to its range: its ``lone`` member
+    or, if members have met, just the ``bucket``. So the rows that a bucket sends don't grow with its members.
+    """
+    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
+
+    def rows(kind: str, buckets: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        cuts = [0, *np.searchsorted(buckets, edges).tolist(), len(buckets)]
+        some = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _, _ in some], pa.int32()), pa.array([kind] * len(some), pa.string()),
+             pa.array([_planes(buckets[a:b]) for _, a, b in some], pa.binary()),
+             pa.array([_planes(ids[a:b]) for _, a, b in some], pa.binary())], names=["range", "kind", "buckets", "ids"])
+
+    def deal(ids: list[np.ndarray], buckets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        ids, buckets = np.concatenate(ids), np.concatenate(buckets).view(np.uint64)
+        order = np.argsort(buckets, kind="stable")
+        ids, buckets = ids[order], buckets[order]
+        first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        counts = np.diff(np.append(first, len(buckets)))
+        yield from rows("lone", buckets[first[counts == 1]], ids[first[counts == 1]])
+        yield from rows("bucket", buckets[first[counts > 1]], ids[:0])
+        met = np.flatnonzero(np.repeat(counts > 1, counts))
+        for at in range(0, len(met), DEALT_MEMBERS // 10):
+            some = met[at:at + DEALT_MEMBERS // 10]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(ids[some[0]]) % ranges], pa.int32()), pa.array(["met"]),
+                 pa.array([_planes(buckets[some])], pa.binary()), pa.array([_planes(ids[some])], pa.binary())],
+                names=["range", "kind", "buckets", "ids"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, buckets, size = [], [], 0
+        for batch in batches:
+            lengths = batch["buckets"].value_lengths().to_numpy()
+            ids.append(np.repeat(batch["doc_id"].to_numpy(), lengths))
+            buckets.append(batch["buckets"].flatten().to_numpy())
+            size += len(ids[-1])
+            if size >= DEALT_MEMBERS:
+                yield from deal(ids, buckets)
+                ids, buckets, size = [], [], 0
+        if size:
+            yield from deal(ids, buckets)
+    return run
+
+
+def _meeting(dealt: pa.Table) -> pa.Table:
+    """The members of one range of buckets that aren't alone."""
+    parts = {kind: dealt.filter(pc.equal(dealt["kind"], kind)) for kind in ("met", "lone", "bucket")}
+    buckets, ids = _values(parts["lone"]["buckets"]), _values(parts["lone"]["ids"])
+    every, counts = np.unique(np.append(buckets, _values(parts["bucket"]["buckets"])), return_counts=True)
+    some = counts[np.searchsorted(every, buckets)] > 1
+    return pa.table({"bucket": np.append(buckets[some], _values(parts["met"]["buckets"])),
+                     "doc_id": np.append(ids[some], _values(parts["met"]["ids"]))})
+
+
 def _shared_buckets(stand_ins: DataFrame) -> DataFrame:
-    """(bucket, doc_id, n_shingles, sketch) of buckets with several members; of buckets with the same members, one."""
-    places = stand_ins.select("doc_id", F.explode("buckets").alias("bucket")).distinct()
+    """(bucket, size, doc_id, n_shingles, sketch) of buckets with several members; of buckets with the same ones, one."""
+    total = stand_ins.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    places = kept(stand_ins.select("doc_id", "buckets").mapInArrow(
+        _dealt(1 + total // RANGE_MEMBERS), "range int, kind string, buckets binary, ids binary")
+        .groupBy("range").applyInArrow(_meeting, "bucket bigint, doc_id bigint"), "places")
     who = F.xxhash64("doc_id")
     shared = (places.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(who).alias("who"),
                                            F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-              .filter("size > 1").groupBy("size", "who", "least", "most").agg(F.min("bucket").alias("bucket")))
+              .groupBy("size", "who", "least", "most").agg(F.min("bucket").alias("bucket")))
     members = kept(places.join(kept(shared.select("bucket", "size"), "shared"), "bucket"), "buckets")
     return kept(members.join(stand_ins.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
 
@@ -195,8 +267,13 @@ def _near_pairs(percent: int):
     return run
 
 
-def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
+    wanted = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    # texts move only if there are too many ids to send to them
+    way = "broadcast" if wanted.count() <= BROADCAST_IDS else "merge"
+    sets = kept(docs.join(wanted.hint(way), "doc_id", "left_semi")
+                .mapInArrow(_sets(shingle_words), "doc_id bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
