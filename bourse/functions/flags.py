@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Finance store partitions are named by stock code: an optional 'T', six digits, a dot, capital letters.
-FINANCE_CODE_PATTERN = r"^T?[0-9]{6}\.[A-Z]+$"
+FINANCE_CODE_PATTERN = r"\AT?[0-9]{6}\.[A-Z]+\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -103,10 +103,18 @@ def period_end_trading_days(calendar: DataFrame, period: str, exchange: str = "S
 
 
 def market_trading_dates(calendar: DataFrame, market: str, start_date=None, end_date=None) -> DataFrame:
-    """Days open on any exchange of a market: the expected days of its quality checks."""
+    """Days open on any exchange of a market: the expected days of its quality checks.
+
+    Without any calendar row for these exchanges, every natural day of a closed range is expected.
+    """
     if market not in MARKET_EXCHANGES:
         raise ValueError(f"unknown market {market!r}")
-    days = open_days(calendar, MARKET_EXCHANGES[market], start_date, end_date)
+    exchanges = MARKET_EXCHANGES[market]
+    known = calendar if exchanges is None else calendar.where(F.col("exchange").isin(exchanges))
+    if start_date and end_date and known.isEmpty():
+        days = natural_days(calendar.sparkSession, start_date, end_date)
+    else:
+        days = open_days(calendar, exchanges, start_date, end_date)
     return days.select(F.lit(market).alias("market"), "cal_date")
 
 

@@ -20,7 +20,7 @@ from bourse import catalog
 from bourse.functions.dates import check_compact
 from bourse.functions.numeric import rint_cents
 from bourse.operators.dedupe import latest_by_key
-from bourse.operators.select import and_all, check_paging, date_filter, in_filter
+from bourse.operators.select import and_all, check_paging, date_filter, in_filter, parse_fields
 from bourse.sources.landed import read_landed
 
 PRICE_COLUMNS = catalog.BAR_PRICE_COLUMNS
@@ -144,6 +144,18 @@ def back_adjusted_bars_job(spark: SparkSession, source_dir: str, ts_codes=None,
                          "hfq", ts_codes, start_date, end_date, offset, limit)
 
 
+def adjusted_read(spark: SparkSession, source_dir: str, adj: str, ts_code=None, start_date=None, end_date=None,
+                  trade_date=None, fields=None, offset=None, limit=None) -> DataFrame:
+    """Adjusted landed bars of one or more codes, of a day or a range; a single day is adjusted by its own factor."""
+    if trade_date is not None:
+        if start_date or end_date:
+            raise ValueError("give either trade_date or a start_date/end_date range, not both")
+        start_date = end_date = trade_date
+    found = adjusted_bars(read_landed(spark, source_dir, "daily_kline"), read_landed(spark, source_dir, "adj_factor"), adj,
+                          ts_code, start_date, end_date, offset, limit)
+    return found.select(*parse_fields(fields, found.columns))
+
+
 def derived_adj_factor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derived cumulative factor for every stock and bar."""
     return derived_factor(read_landed(spark, source_dir, "daily_kline"))

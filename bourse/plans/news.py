@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bourse import catalog
 from bourse.functions.flags import blank_to_null
 from bourse.operators.dedupe import latest_by_key
+from bourse.operators.select import check_paging, parse_fields
 from bourse.session import fresh_dir
 from bourse.sources.landed import read_landed
 from bourse.sources.store import exists, write_partitions
@@ -139,6 +140,23 @@ def search(records: DataFrame, api: str, start_date: str, end_date: str, src=Non
     return upsert_items(df).orderBy(F.col("pub_time").desc_nulls_last(), F.col("news_id"))
 
 
+# What a read of each kind of news returns, the content of long items only on request.
+READ_COLUMNS = {"news": ["datetime", "title", "content", "src", "news_id"],
+                "major_news": ["title", "pub_time", "src", "news_id"]}
+
+
+def news_read(records: DataFrame, api: str, start_date: str, end_date: str, src=None, keyword=None, fields=None,
+              offset=None, limit=None) -> DataFrame:
+    """Items of one kind published in a range, newest first; ``fields`` picks any columns of an item."""
+    check_paging(offset, limit)
+    found = search(records, api, start_date, end_date, src, keyword).withColumn("datetime", F.col("pub_time"))
+    if offset:
+        found = found.offset(int(offset))
+    if limit is not None:
+        found = found.limit(int(limit))
+    return found.select(*(parse_fields(fields, found.columns) if fields else READ_COLUMNS[api]))
+
+
 def archive_append(feed: DataFrame, path: str) -> None:
     """Append landed rows as gzip JSON lines under ``api``, ``src`` and ``day`` (the window start's date)."""
     day = F.date_format(F.to_timestamp("win_start", "yyyy-MM-dd HH:mm:ss"), "yyyyMMdd")

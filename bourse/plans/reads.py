@@ -283,31 +283,32 @@ def finance_code_validation_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def query_dispatch_job(spark: SparkSession, source_dir: str, api_name: str = "daily", **kwargs) -> DataFrame:
-    """Dispatch a named read over landed tables treated as a lake (bars of January 2024 by default).
+    """Dispatch a named read over the landed tables; only the caller's arguments filter.
 
-    Adjusted bars (``pro_bar``, with ``adj`` as ``qfq`` or ``hfq``), ``income``, ``news`` and ``major_news`` take the
-    arguments of their own jobs.
+    Bars of ``pro_bar`` are plain, or adjusted if ``adj`` is ``qfq`` or ``hfq``. ``news`` and ``major_news`` need a
+    start_date and an end_date. Lists of stocks and the calendar take listed stocks and SSE unless told otherwise.
     """
-    from bourse.plans import adjust, finance, news
+    from bourse.plans import adjust, finance, news, universe
 
     name = ALIASES.get(api_name, api_name)
     if name == "pro_bar":
-        jobs = {"qfq": adjust.forward_adjusted_bars_job, "hfq": adjust.back_adjusted_bars_job}
-        adj = kwargs.pop("adj", "qfq")
-        if adj not in jobs:
-            raise ValueError(f"unknown adjustment {adj!r}")
-        return jobs[adj](spark, source_dir, **kwargs)
-    derived = {"income": finance.income_read_job, "news": news.news_flash_search_job,
-               "major_news": news.major_news_search_job}
-    if name in derived:
-        return derived[name](spark, source_dir, **kwargs)
+        adj = kwargs.pop("adj", None)
+        if adj is not None:
+            return adjust.adjusted_read(spark, source_dir, adj, **kwargs)
+        name = "daily"
+    if name == "income":
+        return finance.statement_read(finance.income_store(spark, source_dir), **kwargs)
+    if name in ("news", "major_news"):
+        return news.news_read(news.normalise(read_landed(spark, source_dir, "news_feed")), name, **kwargs)
+    if name == "universe":
+        return universe.read_built(spark, source_dir, **kwargs)
     if name in STATEMENT_TABLES:
         return finance.finance_statement_reads_job(spark, source_dir, name, **kwargs)
     if name not in SPECS:
         raise ValueError(f"unknown query {api_name!r}")
     spec = SPECS[name]
-    if not kwargs and name == "daily":
-        kwargs = {"start_date": "20240101", "end_date": "20240131"}
+    if name == "daily" and not kwargs:
+        kwargs["start_date"] = FIRST_DAY
     if name == "trade_cal":
         from bourse.plans.calendar import merged_calendar
 

@@ -328,10 +328,9 @@ def universe_run_summary_job(spark: SparkSession, source_dir: str, start_date: s
     return build_range(spark, Sources(spark, source_dir), lake, start_date, end_date)["summary"]
 
 
-def universe_read_job(spark: SparkSession, source_dir: str, universe: str = "univ_trade_base", ts_code=None,
-                      trade_date=None, start_date: str = "20240101", end_date: str = "20240331", fields=None,
-                      offset=None, limit=None) -> DataFrame:
-    """Read built pools by name, codes and dates, in pool, code, date order."""
+def read_built(spark: SparkSession, source_dir: str, universe=None, ts_code=None, trade_date=None, start_date=None,
+               end_date=None, fields=None, offset=None, limit=None) -> DataFrame:
+    """Build all pools from the landed tables and read them by any of the arguments, in pool, code, date order."""
     from bourse.plans.reads import SPECS, read_spec
 
     lake = fresh_dir(spark, "universe")
@@ -340,6 +339,12 @@ def universe_read_job(spark: SparkSession, source_dir: str, universe: str = "uni
                      None, offset, limit, universe=universe)
 
 
+def universe_read_job(spark: SparkSession, source_dir: str, universe: str = "univ_trade_base",
+                      start_date: str = "20240101", end_date: str = "20240331", **kwargs) -> DataFrame:
+    """Read built pools by name, codes and dates, in pool, code, date order."""
+    return read_built(spark, source_dir, universe, start_date=start_date, end_date=end_date, **kwargs)
+
+
 def rolling_amount_20d_job(spark: SparkSession, source_dir: str, start_date: str = "20230103",
                            end_date: str = "20241231") -> DataFrame:
     """Mean amount of the last 20 bars within 90 days, per stock and open day, where defined."""

@@ -7,6 +7,8 @@ import pytest
 
 from bourse.operators.asof import latest_snapshot_per_day
 from bourse.plans import minute, news, reads
+from bourse.plans.finance import FINANCE_WINDOW_REPLACE_SQL
+from tests.oracle import duck
 
 BARS = "order_book_id string, datetime timestamp_ntz, trade_date string, volume double, vendor_note string"
 CALENDAR = "exchange string, cal_date string, is_open boolean"
@@ -73,11 +75,31 @@ def test_latest_snapshot_per_day(spark):
     assert latest_snapshot_per_day(snapshots, days.limit(0), "key").count() == 0
 
 
-@pytest.mark.parametrize("name, arguments", [
-    ("daily", {}), ("stock_basic", {}), ("trade_cal", {}), ("income", {}), ("pro_bar", {"adj": "hfq"}),
-    ("news", {"keyword": None}), ("major_news", {"src": None, "keyword": None})])
-def test_reads_by_name(spark, sf001, name, arguments):
-    assert reads.query_dispatch_job(spark, sf001, name, **arguments).limit(1).count() == 1
+NOVEMBER = {"start_date": "20241101", "end_date": "20241130"}
+NEWS_COUNT = """SELECT count(DISTINCT (src, time, CASE WHEN title IN ('', 'None') OR title IS NULL THEN left(content, 200) ELSE title END))
+FROM (SELECT *, left(coalesce(CASE api WHEN 'news' THEN datetime ELSE pub_time END, '') || ':00', 19) AS time FROM news_feed)
+WHERE api = '{}' AND time >= '2024-11-01' AND time < '2024-12-01'"""
+
+
+@pytest.mark.parametrize("name, arguments, count", [
+    ("daily", {}, "SELECT count(*) FROM daily_kline"),
+    ("pro_bar", {"trade_date": "20240618"}, "SELECT count(*) FROM daily_kline WHERE trade_date = '20240618'"),
+    ("pro_bar", {"adj": "hfq", "ts_code": "600001.SH"},
+     "SELECT count(DISTINCT trade_date) FROM daily_kline WHERE ts_code = '600001.SH'"),
+    ("stock_basic", {}, "SELECT count(*) FROM stock_basic WHERE list_status = 'L'"),
+    ("income", {}, f"SELECT count(*) FROM ({FINANCE_WINDOW_REPLACE_SQL})"),
+    ("income", {"period": "20230331"}, f"SELECT count(*) FROM ({FINANCE_WINDOW_REPLACE_SQL}) WHERE end_date = '20230331'"),
+    ("news", NOVEMBER, NEWS_COUNT.format("news")), ("major_news", NOVEMBER, NEWS_COUNT.format("major_news"))])
+def test_reads_by_name_return_every_stored_row(spark, sf001, name, arguments, count):
+    found = reads.query_dispatch_job(spark, sf001, name, **arguments).count()
+    assert found == duck(sf001, count).iloc[0, 0] and found
+
+
+def test_fields_of_news_and_pools_by_name(spark, sf001):
+    found = reads.query_dispatch_job(spark, sf001, "news", **NOVEMBER, fields="content,src", limit=3)
+    assert found.columns == ["content", "src"] and found.count() == 3
+    pools = reads.query_dispatch_job(spark, sf001, "universe", trade_date="20240618")
+    assert {row[0] for row in pools.select("universe").distinct().collect()} > {"univ_trade_base", "univ_research_base"}
 
 
 def test_unknown_name_raises(spark, sf001):
