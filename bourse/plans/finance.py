@@ -5,7 +5,7 @@ A fetch asks for one stock's rows in a window and may find none. Applying fetche
 The final store is therefore declarative: a row survives unless a later accepted fetch of the same stock covers its
 date. That is one anti-join per stock against its (few) later windows, not a loop over fetches.
 
-A store is a folder with the rows, partitioned by table, and the log of all fetches with the reasons of rejected
+A store is a folder with the rows, in parts by stock and table, and the log of all fetches with the reasons of rejected
 ones. New fetches join the log first, so it matters neither in which order they arrive nor whether they are applied
 twice.
 """
@@ -25,6 +25,8 @@ from bourse.sources.landed import nan_to_null, read_landed, read_raw
 FETCH_KEY = ["api", "ts_code", "win_start", "win_end", "fetched_at"]
 STORED_COLUMNS = catalog.columns(catalog.INCOME) + ["source_extension"]
 FIRST_START = "20000101"
+# Parts of a store, each with the stocks whose codes' hashes fall in it.
+BUCKETS = 16
 
 # Range column of each statement table.
 STATEMENT_RANGE_COLUMNS = {
@@ -64,29 +66,50 @@ def surviving_rows(rows: DataFrame, judged: DataFrame) -> DataFrame:
     return rows.join(accepted, FETCH_KEY, "left_semi").join(later, replaced, "left_anti")
 
 
-def refresh_store(spark: SparkSession, rows: DataFrame, fetches: DataFrame, target: str,
-                  current: str | None = None) -> None:
-    """Apply fetches to the store at ``current`` (none: an empty one) and write the new store to ``target``.
+def code_bucket() -> Column:
+    """The part of a store that a stock's rows and fetches lie in."""
+    return F.pmod(F.xxhash64("ts_code"), F.lit(BUCKETS)).cast("int")
+
+
+def refresh_store(spark: SparkSession, rows: DataFrame, fetches: DataFrame, path: str) -> None:
+    """Apply fetches to the store at ``path``, rewriting only the parts of the stocks that they ask for.
 
     ``rows`` without a fetch are ignored, a fetch without rows only deletes, and fetches that the store has seen
-    change nothing. Columns that no schema declares are kept.
+    change nothing. Columns that no schema declares are kept. Rows of rejected fetches go to ``rejected``. The log of
+    fetches is written last, so a run that stopped in between is simply repeated.
     """
+    work = fresh_dir(spark, "refresh")
     rows = rows.join(fetches.select(*FETCH_KEY), FETCH_KEY, "left_semi")
-    judged = judge_fetches(rows, fetches)
-    if current is not None:
-        seen = spark.read.parquet(f"{current}/fetches")
-        judged = judged.join(seen, FETCH_KEY, "left_anti").unionByName(seen)
-        rows = rows.join(seen, FETCH_KEY, "left_anti").unionByName(read_store(spark, current), allowMissingColumns=True)
-    judged.write.parquet(f"{target}/fetches")
-    kept = surviving_rows(rows, spark.read.parquet(f"{target}/fetches"))
-    # sorted by code, so that a read of few stocks skips the other row groups
-    (kept.hint("rebalance", "api", "ts_code").sortWithinPartitions("api", "ts_code")
-     .write.partitionBy("api").parquet(f"{target}/rows"))
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+    judged = judge_fetches(rows, fetches).withColumn("bucket", code_bucket())
+    log = spark.read.parquet(f"{path}/fetches") if store.exists(spark, f"{path}/fetches") else None
+    if log is not None:
+        judged = judged.join(log, FETCH_KEY, "left_anti")
+    judged.write.parquet(f"{work}/judged")
+    judged = fresh = spark.read.parquet(f"{work}/judged")
+    touched = [row[0] for row in fresh.select("bucket").distinct().collect()]  # BUCKETS at most
+    if not touched:
+        return
+    rows = rows.join(fresh.select(*FETCH_KEY), FETCH_KEY, "left_semi")
+    rows.join(fresh.where(~F.col("accepted")).select(*FETCH_KEY, "reason"), FETCH_KEY).write.mode("append").parquet(
+        f"{path}/rejected")
+    if log is not None:
+        log = log.where(F.col("bucket").cast("int").isin(touched)).withColumn("bucket", code_bucket())
+        known = read_store(spark, path, touched).join(log.select(*FETCH_KEY), FETCH_KEY, "left_semi")
+        judged, rows = fresh.unionByName(log), rows.unionByName(known, allowMissingColumns=True)
+    judged.write.parquet(f"{work}/fetches")
+    judged = spark.read.parquet(f"{work}/fetches")
+    # a part that loses its last row still has to be replaced
+    marks = judged.select("bucket", "api").distinct()
+    kept = surviving_rows(rows, judged).withColumn("bucket", code_bucket()).unionByName(marks, allowMissingColumns=True)
+    kept.write.parquet(f"{work}/rows")
+    store.write_partitions(spark.read.parquet(f"{work}/rows"), f"{path}/rows", ["bucket", "api"], large=True)
+    store.write_partitions(judged, f"{path}/fetches", ["bucket"])
+
+
+def read_store(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
     """Stored rows with the fetch that brought them and every vendor column."""
-    return store.read_open(spark, f"{path}/rows", ["api"])
+    rows = store.read_open(spark, f"{path}/rows", ["api"]).where(F.col("ts_code").isNotNull())
+    return (rows if buckets is None else rows.where(F.col("bucket").cast("int").isin(buckets))).drop("bucket")
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from bourse.operators.dedupe import latest_by_key
 from bourse.operators.select import check_paging, parse_fields
 from bourse.session import fresh_dir
 from bourse.sources.landed import read_landed
-from bourse.sources.store import exists, write_partitions
+from bourse.sources.store import exists
 
 ITEM_COLUMNS = ["news_id", "api", "src", "pub_time", "title", "content", "channels", "content_hash",
                 "first_seen_at", "last_seen_at"]
@@ -104,23 +104,6 @@ def revisions(records: DataFrame) -> DataFrame:
                                      F.col("fetched_at").alias("replaced_at"))
 
 
-def upsert_counts(records: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Counts of a batch against the stored items: new ids, ids seen again, ids revised."""
-    ids = records.select("news_id").distinct()
-    if existing is None:
-        known = ids.limit(0).withColumn("_k", F.lit(True))
-    else:
-        known = existing.select("news_id").distinct().withColumn("_k", F.lit(True))
-    revised = revisions(records if existing is None else records.unionByName(
-        existing.select("news_id", "api", "src", "pub_time", "title", "content", "channels", "content_hash",
-                        F.col("last_seen_at").alias("fetched_at")))).select("news_id").distinct()
-    j = ids.join(known, "news_id", "left")
-    seen = j.agg(F.count_if(F.col("_k").isNull()).alias("new"), F.count_if(F.col("_k")).alias("seen"))
-    rev = revised.agg(F.count(F.lit(1)).alias("revised"))
-    # Two one-row aggregates side by side.
-    return seen.withColumn("_one", F.lit(1)).join(rev.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def search(records: DataFrame, api: str, start_date: str, end_date: str, src=None, keyword=None) -> DataFrame:
     """Items of ``api`` published between the two days (inclusive), optional source and title keyword.
 
@@ -158,7 +141,13 @@ def news_read(records: DataFrame, api: str, start_date: str, end_date: str, src=
 
 
 def archive_append(feed: DataFrame, path: str) -> None:
-    """Append landed rows as gzip JSON lines under ``api``, ``src`` and ``day`` (the window start's date)."""
+    """Append landed rows as gzip JSON lines under ``api``, ``src`` and ``day`` (the window start's date).
+
+    Fetches that the archive has are left out, so a rerun appends nothing.
+    """
+    if exists(feed.sparkSession, path):
+        fetch = [*WINDOW, "fetched_at"]
+        feed = feed.join(archive_read(feed.sparkSession, path).select(*fetch).distinct(), fetch, "left_anti")
     day = F.date_format(F.to_timestamp("win_start", "yyyy-MM-dd HH:mm:ss"), "yyyyMMdd")
     time = F.when(F.col("api") == "major_news", F.col("pub_time")).otherwise(F.col("datetime"))
     env = feed.select(
@@ -234,12 +223,6 @@ def stock_mentions(items: DataFrame, stocks: DataFrame) -> DataFrame:
         F.countDistinct("src").alias("sources"))
 
 
-def write_items(items: DataFrame, path: str) -> None:
-    """Write the item table partitioned by publication day."""
-    day = F.regexp_replace(F.substring("pub_time", 1, 10), "-", "")
-    write_partitions(items.withColumn("pub_day", day), path, ["pub_day"], large=True)
-
-
 # ---- jobs over the landed tables -------------------------------------------------------------
 
 
@@ -249,11 +232,12 @@ def news_id_normalise_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def news_item_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The de-duplicated item table from all landed fetches, written by publication day."""
-    items = upsert_items(normalise(read_landed(spark, source_dir, "news_feed")))
+    """Merge all landed fetches into a fresh store of items by publication day, with its counts; the stored items."""
+    from bourse.plans.news_store import merge_batch, read_items
+
     path = fresh_dir(spark, "news-items")
-    write_items(items, path)
-    return spark.read.parquet(path).select(*ITEM_COLUMNS)
+    merge_batch(spark, normalise(read_landed(spark, source_dir, "news_feed")), path)
+    return read_items(spark, path).select(*ITEM_COLUMNS)
 
 
 def news_revision_log_job(spark: SparkSession, source_dir: str) -> DataFrame:

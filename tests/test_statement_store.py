@@ -46,13 +46,33 @@ def test_fetches_replace_delete_and_reapply(spark):
     assert stored(spark, whole) == expected
     assert {r.reason for r in finance.read_rejected(spark, whole).collect()} == {
         "fetch failed: timeout", "date null or outside window", "malformed ts_code"}
+    assert sorted(r.figure for r in spark.read.parquet(f"{whole}/rejected").collect()) == [5.0, 6.0]
     # applied in parts, the later fetches first, and then all of them once more
-    late, rest, repeated = (fresh_dir(spark, "store") for _ in range(3))
+    parts = fresh_dir(spark, "store")
     early = F.col("fetched_at") < F.lit(at(2))
-    finance.refresh_store(spark, rows.where(~early), fetches.where(~early), late)
-    finance.refresh_store(spark, rows.where(early), fetches.where(early), rest, late)
-    finance.refresh_store(spark, rows, fetches, repeated, rest)
-    assert stored(spark, rest) == stored(spark, repeated) == expected
+    finance.refresh_store(spark, rows.where(~early), fetches.where(~early), parts)
+    finance.refresh_store(spark, rows.where(early), fetches.where(early), parts)
+    assert stored(spark, parts) == expected
+    finance.refresh_store(spark, rows, fetches, parts)
+    assert stored(spark, parts) == expected
+
+
+def test_a_fetch_rewrites_only_the_part_of_its_stock(spark):
+    path = fresh_dir(spark, "store")
+    first = [fetch(f"{code}.SH", "20000101", "20231231", 1) for code in range(600001, 600030)]
+
+    def files():
+        return {row[0] for row in spark.read.parquet(f"{path}/rows").select("_metadata.file_path").distinct().collect()}
+
+    finance.refresh_store(spark, spark.createDataFrame([row(f, "20220401", 1.0) for f in first], ROW),
+                          spark.createDataFrame(first, FETCH), path)
+    before, empty = files(), spark.createDataFrame([fetch("600001.SH", "20220101", "20231231", 2)], FETCH)
+    finance.refresh_store(spark, spark.createDataFrame([], ROW), empty, path)
+    after = files()
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert len(stored(spark, path)) == 28
+    finance.refresh_store(spark, spark.createDataFrame([], ROW), empty, path)
+    assert files() == after
 
 
 def test_cursor_moves_over_contiguous_fetches_only(spark):
