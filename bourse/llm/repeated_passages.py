@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bourse.llm.tables import kept, read_table
 from bourse.llm.words import PLAIN_WORDS, lower_bytes, mix, span_hashes, text_chunks, word_spans
 
-SHORTEST_UNIT = 8
+#: Words of a unit; runs of fewer common words recur by chance in texts that have nothing to do with each other.
+SHORTEST_UNIT = 16
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -72,16 +73,19 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     """One row per repeated unit: doc_id, start, end, and the place that keeps it: first_doc_id, first_start.
 
     ``docs`` has doc_id and text. Places are character offsets in the text, ends exclusive. Documents rank by doc_id,
-    and a repetition within one document counts too. Texts of fewer than SHORTEST_UNIT words, and so null and empty
+    and a repetition within one document counts too if it begins after the first one's end. Texts of fewer than SHORTEST_UNIT words, and so null and empty
     ones, never repeat. A null doc_id ranks last. Repeated rows are one document and keep their text.
     """
     kind = dict(docs.dtypes)["doc_id"]
     units = kept(docs.select("doc_id", "text").mapInArrow(
         _hashed, f"doc_id {kind}, start int, end int, digest bigint, check bigint"), "units")
-    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "start")
-    repeated = (units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .filter("n > 1").drop("n"))
-    return (units.join(repeated, ["digest", "check"]).filter(place != F.col("first"))
+    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "start", "end")
+    # written first, so that Spark can split a unit that very many documents have
+    repeated = kept(units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                    .filter("n > 1").drop("n"), "repeated")
+    # the occurrence that stays isn't cut by others that begin inside it
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") < F.col("first.end"))
+    return (units.join(repeated, ["digest", "check"]).filter(~stays)
             .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.start").alias("first_start")))
 
