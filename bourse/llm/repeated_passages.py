@@ -17,7 +17,7 @@ from bourse.llm.tables import kept, read_table
 from bourse.llm.words import PLAIN_WORDS, lower_bytes, mix, span_hashes, text_chunks, word_spans
 
 #: Words of a unit; runs of fewer common words recur by chance in texts that have nothing to do with each other.
-SHORTEST_UNIT = 16
+SHORTEST_UNIT = 10
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 
 

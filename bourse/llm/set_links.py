@@ -103,9 +103,10 @@ def overlap_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], lis
                .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "buckets")).alias("least")))
     stand_ins = kept(classes.select("set_key", "least.*"), "classes")
     members = _shared_buckets(stand_ins)
-    links = _confirmed(docs, _stars(members, percent), shingle_words, percent)
+    sketched = stand_ins.select("doc_id", "n_shingles", "sketch")
+    links = _confirmed(docs, _stars(members, sketched, percent), shingle_words, percent)
     groups = connected_components(links)
-    more = _confirmed(docs, _between_groups(members, groups, percent), shingle_words, percent)
+    more = _confirmed(docs, _between_groups(members, sketched, groups, percent), shingle_words, percent)
     if more.limit(1).count():
         groups = connected_components(links.union(more))
     roots = (stand_ins.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -182,7 +183,7 @@ def _meeting(dealt: pa.Table) -> pa.Table:
 
 
 def _shared_buckets(stand_ins: DataFrame) -> DataFrame:
-    """(bucket, size, doc_id, n_shingles, sketch) of buckets with several members; of buckets with the same ones, one."""
+    """(bucket, doc_id, size) of buckets with several members; of buckets with the same ones, one."""
     total = stand_ins.agg(F.sum(F.size("buckets"))).first()[0] or 0
     places = kept(stand_ins.select("doc_id", "buckets").mapInArrow(
         _dealt(1 + total // RANGE_MEMBERS), "range int, kind string, buckets binary, ids binary")
@@ -191,8 +192,7 @@ def _shared_buckets(stand_ins: DataFrame) -> DataFrame:
     shared = (places.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(who).alias("who"),
                                            F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .groupBy("size", "who", "least", "most").agg(F.min("bucket").alias("bucket")))
-    members = kept(places.join(kept(shared.select("bucket", "size"), "shared"), "bucket"), "buckets")
-    return kept(members.join(stand_ins.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
+    return kept(places.join(kept(shared.select("bucket", "size"), "shared"), "bucket"), "members")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -201,21 +201,22 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return bits * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent)
 
 
-def _stars(members: DataFrame, percent: int) -> DataFrame:
+def _stars(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     """Pairs of each bucket's members with its two centres: its best-connected member and its smallest."""
-    own = F.struct("doc_id", "n_shingles", "sketch")
     # a text from which others were made shares more buckets, and larger ones, than any of its variants
     reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
     centres = (members.join(kept(reach, "reach"), "doc_id").groupBy("bucket")
-               .agg(F.max_by(own, F.struct("reach", -F.col("doc_id"))).alias("top"), F.min(own).alias("least"))
-               .select("bucket", F.explode(F.array_distinct(F.array("top", "least"))).alias("centre")))
-    return kept(members.select("bucket", own.alias("own")).join(kept(centres, "centres"), "bucket")
-                .filter(F.col("own.doc_id") != F.col("centre.doc_id")).filter(_may_link("own", "centre", percent))
-                .select(F.least("own.doc_id", "centre.doc_id").alias("a"),
-                        F.greatest("own.doc_id", "centre.doc_id").alias("b")).distinct(), "stars")
+               .agg(F.max(F.struct("reach", -F.col("doc_id"))).alias("top"), F.min("doc_id").alias("least"))
+               .select("bucket", F.explode(F.array_distinct(F.array(-F.col("top.col2"), "least"))).alias("centre")))
+    pairs = (members.select("bucket", "doc_id").join(kept(centres, "centres"), "bucket").filter("doc_id != centre")
+             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+    left, right = (sketched.select(F.col("doc_id").alias(name), F.struct("n_shingles", "sketch").alias(f"of_{name}"))
+                   for name in "ab")
+    return kept(kept(pairs, "pairs").join(left, "a").join(right, "b").filter(_may_link("of_a", "of_b", percent))
+                .select("a", "b"), "stars")
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _between_groups(members: DataFrame, sketched: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups that share a bucket and may be linked.
 
     One side are the members outside the bucket's largest group. Both sides of a large bucket are cut into blocks, and
@@ -229,8 +230,8 @@ def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> Data
              .select("bucket", F.col("main.component").alias("main"),
                      F.ceil(F.col("every") / BLOCK_MEMBERS).alias("columns"),
                      F.ceil((F.col("every") - F.col("main.count")) / BLOCK_MEMBERS).alias("rows")))
-    mixed = placed.join(kept(sizes, "mixed"), "bucket").withColumn("own", F.struct(
-        "doc_id", "component", "n_shingles", "sketch"))
+    mixed = kept(placed.join(kept(sizes, "mixed"), "bucket"), "mixed-members").join(sketched, "doc_id").withColumn(
+        "own", F.struct("doc_id", "component", "n_shingles", "sketch"))
 
     def side(name: str, blocks: str, others: str) -> DataFrame:
         return mixed.filter("component != main" if name == "outside" else "true").select(
