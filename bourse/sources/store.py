@@ -41,12 +41,14 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mode
     (dynamic partition overwrite); others are left alone. Rows are clustered by
     the partition columns first so each task writes few files. ``large`` is for
     tables whose partitions can outgrow a task: Spark then splits these, and
-    joins small ones, which would only slow down a table of many tiny partitions.
+    joins small ones. Otherwise the number of tasks is fixed, since Spark would
+    join many tiny partitions in one task, which creates their files one by one.
     """
     cols = list(partition_by)
     keys = [F.col(c) for c in cols]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        (df.hint("rebalance", *keys) if large else df.repartition(*keys))
+        (df.hint("rebalance", *keys) if large else df.repartition(tasks, *keys))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
