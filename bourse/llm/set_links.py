@@ -3,7 +3,8 @@
 A caller names each set's buckets. Every bucket gives star-shaped candidate pairs from its members to two centres, so
 candidates grow with the documents and not with the square of a group. What stars can't tell is looked up afterwards: in
 a bucket that still holds several groups, members of different groups are compared too. Both steps first compare parity
-sketches, whose differing bits never outnumber the differing shingles, and pairs that pass are confirmed on the full sets.
+sketches, whose differing bits never outnumber the differing shingles. In a short sketch all large sets look alike, so
+pairs that pass are compared by sketches that grow with the sets, and what is left is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -43,6 +44,16 @@ def parity_sketch(own: np.ndarray, words: int) -> np.ndarray:
     return np.packbits((np.bincount(slots, minlength=64 * words) & 1).astype(np.uint8)).view(np.uint64)
 
 
+def _wide_sketch(own: np.ndarray) -> np.ndarray:
+    """A sketch with at least a bit for every two hashes; its length is a power of two."""
+    return parity_sketch(own, max(SKETCH_WORDS, 1 << (len(own) // 128).bit_length()))
+
+
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same hashes with fewer words."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def most_differing(both_sizes, percent: int):
     """How many members two sets of these sizes together may differ in if they overlap by ``percent`` of their union."""
     return both_sizes * (100 - percent) // (100 + percent)
@@ -61,22 +72,26 @@ def _sketched(buckets_of: Callable[[list[np.ndarray]], list[np.ndarray]], size:
                 sets = list(shingle_sets(rows["text"], size))
                 some = iter(buckets_of([own for own in sets if len(own)]))
                 none = np.zeros(0, np.uint64)
+                wide = [_wide_sketch(own) if len(own) else none for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
                      _lists([np.array([own.sum(), mix(own).sum()]) if len(own) else none for own in sets]),
-                     _lists([parity_sketch(own, SKETCH_WORDS) if len(own) else none for own in sets]),
+                     _lists([_folded(own, SKETCH_WORDS) if len(own) else none for own in wide]), _lists(wide),
                      _lists([next(some) if len(own) else none for own in sets])],
-                    names=["doc_id", "n_shingles", "set_key", "sketch", "buckets"])
+                    names=["doc_id", "n_shingles", "set_key", "sketch", "wide", "buckets"])
     return run
 
 
-def _sets(size: int):
+def _overlapping(size: int, percent: int):
+    """Pairs whose texts' shingle sets overlap enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 500):
-                rows = batch.slice(part, 500)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(list(shingle_sets(rows["text"], size)))],
-                                                 names=["doc_id", "shingles"])
+                rows, linked = batch.slice(part, 500), []
+                for one, other in zip(shingle_sets(rows["of_a"], size), shingle_sets(rows["of_b"], size)):
+                    both = len(np.intersect1d(one, other, assume_unique=True))
+                    linked.append(100 * both >= percent * (len(one) + len(other) - both))
+                yield rows.select(["a", "b"]).filter(pa.array(linked))
     return run
 
 
@@ -93,23 +108,23 @@ def overlap_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], lis
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     sketches = kept(docs.mapInArrow(
         _sketched(buckets_of, shingle_words), "doc_id bigint, n_shingles bigint, set_key array<bigint>, "
-        "sketch array<bigint>, buckets array<bigint>"), "sketches")
+        "sketch array<bigint>, wide array<bigint>, buckets array<bigint>"), "sketches")
     if sketches.groupBy("doc_id").count().filter("count > 1").limit(1).count():
         docs = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
         return overlap_groups(docs, buckets_of, shingle_words, percent)
 
     # documents with equal sets: the smallest id stands for all of them
-    classes = (sketches.filter("n_shingles > 0").groupBy("set_key")
-               .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "buckets")).alias("least")))
-    stand_ins = kept(classes.select("set_key", "least.*"), "classes")
-    members = _shared_buckets(stand_ins)
-    sketched = stand_ins.select("doc_id", "n_shingles", "sketch")
-    links = _confirmed(docs, _stars(members, sketched, percent), shingle_words, percent)
+    classes = kept(sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "classes")
+    stand_ins = sketches.join(classes.select("doc_id").hint(_way(classes)), "doc_id", "left_semi")
+    total = sketches.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    members = _shared_buckets(stand_ins, 1 + total // RANGE_MEMBERS)
+    sketched = kept(stand_ins.select("doc_id", "n_shingles", "sketch", "wide"), "stand-ins")
+    links = _confirmed(docs, _stars(members, sketched, percent), sketched, shingle_words, percent)
     groups = connected_components(links)
-    more = _confirmed(docs, _between_groups(members, sketched, groups, percent), shingle_words, percent)
+    more = _confirmed(docs, _between_groups(members, sketched, groups, percent), sketched, shingle_words, percent)
     if more.limit(1).count():
         groups = connected_components(links.union(more))
-    roots = (stand_ins.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    roots = (classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("set_key", F.coalesce("component", "doc_id").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
@@ -182,11 +197,15 @@ def _meeting(dealt: pa.Table) -> pa.Table:
                      "doc_id": np.append(ids[some], _values(parts["met"]["ids"]))})
 
 
-def _shared_buckets(stand_ins: DataFrame) -> DataFrame:
+def _way(ids: DataFrame) -> str:
+    """How to join few columns of these rows: sent to every task unless there are too many."""
+    return "broadcast" if ids.count() <= BROADCAST_IDS else "merge"
+
+
+def _shared_buckets(stand_ins: DataFrame, ranges: int) -> DataFrame:
     """(bucket, doc_id, size) of buckets with several members; of buckets with the same ones, one."""
-    total = stand_ins.agg(F.sum(F.size("buckets"))).first()[0] or 0
     places = kept(stand_ins.select("doc_id", "buckets").mapInArrow(
-        _dealt(1 + total // RANGE_MEMBERS), "range int, kind string, buckets binary, ids binary")
+        _dealt(ranges), "range int, kind string, buckets binary, ids binary")
         .groupBy("range").applyInArrow(_meeting, "bucket bigint, doc_id bigint"), "places")
     who = F.xxhash64("doc_id")
     shared = (places.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(who).alias("who"),
@@ -230,7 +249,7 @@ def _between_groups(members: DataFrame, sketched: DataFrame, groups: DataFrame,
              .select("bucket", F.col("main.component").alias("main"),
                      F.ceil(F.col("every") / BLOCK_MEMBERS).alias("columns"),
                      F.ceil((F.col("every") - F.col("main.count")) / BLOCK_MEMBERS).alias("rows")))
-    mixed = kept(placed.join(kept(sizes, "mixed"), "bucket"), "mixed-members").join(sketched, "doc_id").withColumn(
+    mixed = kept(placed.join(kept(sizes, "mixed"), "bucket"), "mixed-members").join(sketched.drop("wide"), "doc_id").withColumn(
         "own", F.struct("doc_id", "component", "n_shingles", "sketch"))
 
     def side(name: str, blocks: str, others: str) -> DataFrame:
@@ -268,15 +287,34 @@ def _near_pairs(percent: int):
     return run
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _alike(percent: int):
+    """Pairs whose wide sketches, folded to the shorter one, differ by no more than linked sets may."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = most_differing(batch["size_a"].to_numpy() + batch["size_b"].to_numpy(), percent)
+            near = []
+            for one, other, allowed in zip(batch["of_a"], batch["of_b"], most):
+                one, other = (own.values.to_numpy().view(np.uint64) for own in (one, other))
+                words = min(len(one), len(other))
+                near.append(np.bitwise_count(_folded(one, words) ^ _folded(other, words)).sum() <= allowed)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return run
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, sketched: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
+    for name in "ab":
+        pairs = pairs.join(sketched.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                                           F.col("wide").alias(f"of_{name}")), name)
+    pairs = kept(pairs.select("a", "b", "size_a", "size_b", "of_a", "of_b").mapInArrow(
+        _alike(percent), "a bigint, b bigint"), "alike")
     wanted = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     # texts move only if there are too many ids to send to them
-    way = "broadcast" if wanted.count() <= BROADCAST_IDS else "merge"
-    sets = kept(docs.join(wanted.hint(way), "doc_id", "left_semi")
-                .mapInArrow(_sets(shingle_words), "doc_id bigint, shingles array<bigint>"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return kept(pairs.join(left, "a").join(right, "b")
-                .filter(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"), "links")
+    texts = kept(docs.join(wanted.hint(_way(wanted)), "doc_id", "left_semi"), "texts")
+    # each pair takes one text along to the other; packed texts are smaller than their shingles' hashes
+    way = _way(pairs)
+    moved = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")).join(pairs.hint(way), "b")
+    fixed = texts.join(pairs.select(F.col("a").alias("doc_id")).distinct().hint(way), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("a"), F.col("text").alias("of_a"))
+    return kept(moved.join(fixed.hint("merge"), "a").select("a", "b", "of_a", "of_b").mapInArrow(
+        _overlapping(shingle_words, percent), "a bigint, b bigint"), "links")

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from bourse.llm import set_links
 from bourse.llm.jaccard_join import jaccard_groups
 from bourse.llm.near_duplicates import near_duplicate_groups
 
@@ -65,3 +68,22 @@ def test_null_and_repeated_ids(spark):
     found = sorted(tuple(row) for row in jaccard_groups(docs).collect())
     assert found == [(1, 1, 1), (2, 1, 1)]
     assert jaccard_groups(docs.limit(0)).count() == 0
+
+
+def test_sketches_tell_large_sets_apart():
+    hashes = np.random.default_rng(5).integers(1, 1 << 63, 20_000, dtype=np.uint64)
+    sets = {"source": hashes[:9000], "copy": hashes[400:9100], "short copy": hashes[:8150], "other": hashes[10_000:19_000]}
+    sketches = {name: set_links._wide_sketch(own).view(np.int64).tolist() for name, own in sets.items()}
+    pairs = pa.RecordBatch.from_pylist([
+        {"a": 0, "b": k, "size_a": 9000, "size_b": len(own), "of_a": sketches["source"], "of_b": sketches[name]}
+        for k, (name, own) in enumerate(sets.items())])
+    assert [row["b"] for found in set_links._alike(90)(iter([pairs])) for row in found.to_pylist()] == [0, 1, 2]
+
+
+def test_long_texts_with_few_edits_are_linked(spark):
+    random.seed(4)
+    source = [f"w{k}" for k in range(9000)]
+    texts = [source, edited(source, 0.01), source[:8150], edited(source, 0.2), [f"v{k}" for k in range(9000)]]
+    docs = spark.createDataFrame([(k, " ".join(words), "x") for k, words in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in jaccard_groups(docs, 3, 90).collect()}
+    assert [found[k] for k in range(len(texts))] == groups_by_hand([" ".join(words) for words in texts], 3, 90)
