@@ -51,9 +51,9 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_dir: str, today: st
     src = universe.Sources(spark, source_dir)
     first_complete, latest_complete = universe.require_complete_dates(src)
     end = min(latest_complete, today)
-    run = universe.build_range(spark, src, lake_dir, pool_start or first_complete, end)
-    newest = store.read_table(spark, f"{lake_dir}/daily_kline", catalog.DAILY_BAR).agg(F.max("trade_date")).first()[0]
+    run = universe.build_pools(spark, src, lake_dir, pool_start or first_complete, end)
     bars = loads.read_daily_bars(spark, f"{lake_dir}/daily_kline")
+    newest = bars.agg(F.max("trade_date")).first()[0]
     factors = store.read_table(spark, f"{lake_dir}/adj_factor", catalog.ADJ_FACTOR)
     findings = quality.daily_run_findings(bars, factors, calendar, newest)
     report_dir = f"{lake_dir}/_reports/{newest}"

@@ -214,13 +214,13 @@ def require_latest_date(src: Sources) -> str:
     return require_complete_dates(src)[1]
 
 
-def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: str | None = None,
+def build_pools(spark: SparkSession, src: Sources, lake_dir: str, start_date: str | None = None,
                 end_date: str | None = None) -> dict:
     """Build and write the six pools for the open days of a range, skipping days already built.
 
     Pools are written partitioned by ``universe`` and ``trade_date``; built days
     go to the ledger (so an empty pool still counts as built) after the data.
-    Returns the run summary: members per pool, trading, built and skipped days.
+    Returns the range, the number of its trading days and the built days.
     """
     table = f"{lake_dir}/universe"
     ledger_path = f"{lake_dir}/_ledger"
@@ -252,15 +252,23 @@ def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: st
         store.append_ledger(spark, ledger_path, marks.select(
             F.concat(F.lit("universe/"), "pool").alias("table_name"), F.col("trade_date").alias("day"),
             F.lit(0).alias("n_rows"), F.lit("built").alias("status")))
-    stored = read_pools(spark, lake_dir).where(F.col("trade_date").between(start_date, end_date))
+    return {"start_date": start_date, "end_date": end_date, "trading_days": n_trading, "built": todo_list}
+
+
+def build_range(spark: SparkSession, src: Sources, lake_dir: str, start_date: str | None = None,
+                end_date: str | None = None) -> dict:
+    """Build the pools of a range and add the run summary: members per pool, trading, built and skipped days."""
+    run = build_pools(spark, src, lake_dir, start_date, end_date)
+    stored = read_pools(spark, lake_dir).where(F.col("trade_date").between(run["start_date"], run["end_date"]))
     members = stored.groupBy("universe").count()
     names = spark.createDataFrame([(p,) for p in POOLS], "universe string")
     per_pool = names.join(members, "universe", "left").select(
         "universe", F.coalesce("count", F.lit(0)).cast("long").alias("members"),
-        F.lit(n_trading).cast("long").alias("trading_days"), F.lit(len(todo_list)).cast("long").alias("built_days"),
-        F.lit(n_trading - len(todo_list)).cast("long").alias("skipped_days"),
+        F.lit(run["trading_days"]).cast("long").alias("trading_days"),
+        F.lit(len(run["built"])).cast("long").alias("built_days"),
+        F.lit(run["trading_days"] - len(run["built"])).cast("long").alias("skipped_days"),
     )
-    return {"start_date": start_date, "end_date": end_date, "built": todo_list, "summary": per_pool}
+    return {**run, "summary": per_pool}
 
 
 UNIVERSE_STORED = catalog.UNIVERSE
@@ -316,7 +324,7 @@ def universe_build_range_job(spark: SparkSession, source_dir: str, start_date: s
                              end_date: str = POOL_END) -> DataFrame:
     """Build the six pools into a fresh store; the stored rows."""
     lake = fresh_dir(spark, "universe")
-    run = build_range(spark, Sources(spark, source_dir), lake, start_date, end_date)
+    run = build_pools(spark, Sources(spark, source_dir), lake, start_date, end_date)
     return read_pools(spark, lake).where(F.col("trade_date").between(run["start_date"], run["end_date"])).select(
         "trade_date", "universe", "ts_code")
 
@@ -334,7 +342,7 @@ def read_built(spark: SparkSession, source_dir: str, universe=None, ts_code=None
     from bourse.plans.reads import SPECS, read_spec
 
     lake = fresh_dir(spark, "universe")
-    build_range(spark, Sources(spark, source_dir), lake, POOL_START, POOL_END)
+    build_pools(spark, Sources(spark, source_dir), lake, POOL_START, POOL_END)
     return read_spec(read_pools(spark, lake), SPECS["universe"], ts_code, trade_date, start_date, end_date, fields,
                      None, offset, limit, universe=universe)
 

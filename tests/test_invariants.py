@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from bourse.plans import loads, reads, universe
 from bourse.plans.calendar import merged_calendar
+from bourse.sources import store
 from bourse.sources.landed import read_landed
 from tests.oracle import assert_same
 
@@ -66,3 +67,12 @@ def test_date_bounds_prune_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(trade_date" in plan
     assert "PushedFilters: [In(ts_code" in plan
     assert df.count() > 0
+
+
+def test_building_pools_never_lists_the_stored_ones(spark, sf001, monkeypatch):
+    listed, lake, read = [], _fresh(), store.read_table
+    monkeypatch.setattr(store, "read_table", lambda spark, path, schema: listed.append(path) or read(spark, path, schema))
+    run = universe.build_pools(spark, universe.Sources(spark, sf001), lake, "20240102", "20240110")
+    assert len(run["built"]) == run["trading_days"] > 0
+    assert listed and not [path for path in listed if path.endswith("/universe")]
+    assert universe.read_pools(spark, lake).count() > 0
